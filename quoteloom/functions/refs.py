@@ -28,29 +28,17 @@ ECONOMIC_REF_FIELDS = [
     "release_field_value", "release_field_value_unit",
 ]
 
-_EXP = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-
-
 def plain_double_text(c: Column) -> Column:
     """Shortest round-trip decimal text of a double, without exponent.
 
     Spark's cast already yields the shortest digits with a fraction digit
     (2.0, 74.25), but switches to exponent form below 1e-3 and from 1e7
-    (5.0E-4, 1.0E7); those are rewritten by moving the decimal point.
+    (5.0E-4, 1.0E7). Those few values go through an exact decimal, whose
+    trailing zeros are cut back to one fraction digit.
     """
     s = c.cast("string")
-    sign = F.regexp_extract(s, _EXP, 1)
-    stripped = F.regexp_replace(F.concat(F.regexp_extract(s, _EXP, 2), F.regexp_extract(s, _EXP, 3)), "0+$", "")
-    digits = F.when(stripped == "", F.lit("0")).otherwise(stripped)
-    exp = F.regexp_extract(s, _EXP, 4).try_cast("int")
-    n = F.length(digits)
-    int_len = exp + F.lit(1)
-    head = F.when(n <= int_len, F.rpad(digits, int_len, "0")).otherwise(F.left(digits, int_len))
-    rest = F.when(n <= int_len, F.lit("0")).otherwise(F.right(digits, n - int_len))
-    large = F.concat(sign, head, F.lit("."), rest)
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - F.lit(1)), digits)
-    plain = F.when(exp >= 0, large).otherwise(small)
-    return F.when(s.rlike(_EXP), plain).otherwise(s)
+    fixed = F.regexp_replace(F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    return F.when(s.contains("E"), F.coalesce(fixed, s)).otherwise(s)
 
 
 def _field_text(c: Column, kind: str) -> Column:
