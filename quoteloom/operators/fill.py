@@ -97,3 +97,43 @@ def latest_before(
         *events.columns, *[F.col(f"asof_ctl_{v}").alias(f"asof_{v}") for v in values]
     )
     return renamed
+
+
+def number_rows(
+    df: DataFrame, keys: list[str], bucket: Column, order: list[str], name: str = "row_index"
+) -> DataFrame:
+    """Number rows 1, 2, ... per ``keys`` in ``(bucket, *order)`` order, without one task per key.
+
+    ``bucket`` must not decrease along the order (an hour of the event time,
+    a seq range, ...). Rows are numbered within ``(keys, bucket)`` by a
+    window, and each bucket is offset by the row counts of the earlier
+    buckets of its key, taken from a small per-bucket count table.
+    """
+    b = "_num_bucket"
+    staged = df.withColumn(b, bucket)
+    counts = staged.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys, b).orderBy(*order)
+    numbered = staged.withColumn("_local", F.row_number().over(within))
+    return numbered.join(offsets, [*keys, b]).select(
+        *df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name)
+    )
+
+
+def rolling_chunks(
+    df: DataFrame, keys: list[str], index: str, lookback: int, chunk_rows: int = 1 << 18
+) -> DataFrame:
+    """Cut each key's numbered rows into chunks, copying the last ``lookback`` rows of a chunk into the next.
+
+    A window ``rowsBetween(-lookback, 0)`` partitioned by ``(keys, chunk)``
+    then sees every row's full frame, so a long key spreads over many tasks.
+    Copied rows carry ``halo = true`` and must be dropped after the window.
+    """
+    if chunk_rows <= lookback:
+        raise ValueError("chunk_rows must exceed lookback")
+    pos = F.col(index) - 1
+    home = df.withColumns({"chunk": F.floor(pos / chunk_rows).cast("long"), "halo": F.lit(False)})
+    tail = (pos % chunk_rows) >= (chunk_rows - lookback)
+    copies = df.where(tail).withColumns({"chunk": F.floor(pos / chunk_rows).cast("long") + 1, "halo": F.lit(True)})
+    return home.unionByName(copies)
