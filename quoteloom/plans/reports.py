@@ -5,39 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.operators import macro, quality
+from quoteloom.operators import macro, quality, serving
+from quoteloom.operators import warehouse as wh
+from quoteloom.plans import legacy as legacy_plans
 from quoteloom.plans import quality as qplans
 from quoteloom.plans import warehouse as w
 from quoteloom.session import run_dir
 from quoteloom.sources.tables import read_table
 
-# Tables of the warehouse build, in load order, with their partition columns.
-WAREHOUSE_TABLES = [
-    ("derivative_symbols", w.symbol_current, []),
-    ("economic_data_releases", w.release_current, []),
-    ("dim_date", w.dim_date, []),
-    ("dim_instrument", w.dim_instrument, []),
-    ("dim_source_system", w.dim_source_system, []),
-    ("dim_release", w.dim_release, []),
-    ("dim_interval", w.dim_interval, []),
-    ("fact_derivatives_tick", w.fact_derivatives_tick, ["date_key"]),
-    ("fact_derivatives_l2", w.fact_derivatives_l2, ["date_key"]),
-    ("fact_economic_release", w.fact_economic_release, []),
-    ("fact_candles", w.fact_candles, ["date_key"]),
-    ("mart_5m_candles", w.mart_5m_candles, ["date_key"]),
-]
+def warehouse_build(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Full rebuild of the warehouse under ``out_dir``; rows per table.
 
+    Silver tables (deduplicated ticks, L2 rows, release fields and the two
+    current reference tables) are written first and read back, so each is
+    computed once; dimensions come from silver, and facts join the written
+    dimensions by broadcast. Facts are partitioned by date key.
+    """
+    out = out_dir or run_dir(spark, "warehouse")
+    written: list[str] = []
 
-def warehouse_build(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Build every warehouse table under ``out_dir`` (full rebuild) and report rows per table."""
-    out = out_dir or f"{run_dir(spark, 'warehouse')}"
-    for name, job, parts in WAREHOUSE_TABLES:
-        writer = job(spark, base).write.mode("overwrite")
+    def save(name: str, df: DataFrame, parts: tuple[str, ...] = ()) -> DataFrame:
+        writer = df.write.mode("overwrite")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{out}/{name}")
+        written.append(name)
+        return spark.read.parquet(f"{out}/{name}")
+
+    ticks = save("silver_ticks", serving.dedup_events(read_table(spark, base, "tick_store")))
+    l2 = save("silver_l2", legacy_plans.legacy_book_to_l2(spark, base))
+    economic = save("silver_economic", macro.release_fields(read_table(spark, base, "macro_reports"))[0])
+    symbols = save("derivative_symbols", macro.symbol_current(read_table(spark, base, "symbol_refs")))
+    releases = save("economic_data_releases", macro.release_current(read_table(spark, base, "release_refs")))
+
+    bounds = ticks.select(F.to_date("tick_time").alias("d")).unionByName(
+        economic.select(F.to_date("release_time").alias("d"))
+    ).agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    save("dim_date", wh.dim_date(spark, bounds["lo"], bounds["hi"]))
+    instruments = save("dim_instrument", wh.dim_instrument(ticks, l2, symbols))
+    sources = save("dim_source_system", wh.dim_source_system(ticks, economic, l2))
+    rel_dim = save("dim_release", wh.dim_release(releases))
+    intervals = save("dim_interval", wh.dim_interval(spark))
+
+    save("fact_derivatives_tick", wh.fact_derivatives_tick(ticks, instruments, sources), ("date_key",))
+    save("fact_derivatives_l2", wh.fact_derivatives_l2(l2, instruments, sources), ("date_key",))
+    save("fact_economic_release", wh.fact_economic_release(economic, sources, rel_dim))
+    keyed = [(r["interval_key"], r["duration_seconds"]) for r in intervals.collect()]
+    candles = save("fact_candles", wh.fact_candles(ticks, instruments, sources, keyed), ("date_key",))
+    save("mart_5m_candles", wh.mart_5m_candles(candles, sources, intervals, w.WEB_SOURCE), ("date_key",))
+
     counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("table_name"), "rows") for name, _, _ in WAREHOUSE_TABLES]
+              .select(F.lit(name).alias("table_name"), "rows") for name in written]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

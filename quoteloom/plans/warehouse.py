@@ -106,3 +106,24 @@ def mart_5m_candles(spark: SparkSession, base: str, source: str = WEB_SOURCE) ->
     return warehouse.mart_5m_candles(
         fact_candles(spark, base), dim_source_system(spark, base), dim_interval(spark, base), source
     )
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names).
+
+SYMBOL_CURRENT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_system_name, symbol_code
+                               ORDER BY ingestion_time DESC, tick_size DESC, underlying DESC, price_unit DESC,
+                                        contract_unit DESC) AS rn
+  FROM symbol_refs
+) WHERE rn = 1
+"""
+
+RELEASE_CURRENT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_system_name, publisher_code, release_code
+                               ORDER BY ingestion_time DESC, release_time DESC NULLS LAST,
+                                        release_frequency DESC, release_content DESC) AS rn
+  FROM release_refs
+) WHERE rn = 1
+"""
