@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from quoteloom.operators.fill import carry_forward, number_rows, rolling_chunks
+from quoteloom.operators.lookup import BROADCAST_MAX_ROWS, small_side
 
 KEYS = ["source_system_name", "symbol_code"]
 MINUTE_US = 60_000_000
@@ -116,7 +117,8 @@ def contract_correlations(returns: DataFrame, num_partitions: int | None = None)
             [], "source_a string, symbol_a string, source_b string, symbol_b string, n_obs long, correlation double"
         )
     n_parts = num_partitions or r.sparkSession.sparkContext.defaultParallelism
-    long = r.join(F.broadcast(index), KEYS).select(F.unix_micros("bar_start_time").alias("t"), "k", "ret")
+    index = F.broadcast(index) if k <= BROADCAST_MAX_ROWS else index
+    long = r.join(index, KEYS).select(F.unix_micros("bar_start_time").alias("t"), "k", "ret")
     partials = long.repartition(n_parts, "t").mapInPandas(_pair_partials(k), _PAIR_STATS)
     s = partials.groupBy("a", "b").agg(
         F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"), F.sum("qa").alias("qa"),
@@ -132,10 +134,10 @@ def contract_correlations(returns: DataFrame, num_partitions: int | None = None)
     constant = (F.col("mina") == F.col("maxa")) | (F.col("minb") == F.col("maxb"))
     out = s.select("a", "b", F.col("n").alias("n_obs"),
                    F.when((F.col("n") >= 2) & ~constant, corr).alias("correlation"))
-    ia = F.broadcast(index.select(F.col("k").alias("a"), F.col("source_system_name").alias("source_a"),
-                                  F.col("symbol_code").alias("symbol_a")))
-    ib = F.broadcast(index.select(F.col("k").alias("b"), F.col("source_system_name").alias("source_b"),
-                                  F.col("symbol_code").alias("symbol_b")))
+    ia = index.select(F.col("k").alias("a"), F.col("source_system_name").alias("source_a"),
+                      F.col("symbol_code").alias("symbol_a"))
+    ib = index.select(F.col("k").alias("b"), F.col("source_system_name").alias("source_b"),
+                      F.col("symbol_code").alias("symbol_b"))
     return out.join(ia, "a").join(ib, "b").select(
         "source_a", "symbol_a", "source_b", "symbol_b", "n_obs", "correlation"
     )
@@ -232,7 +234,7 @@ def cross_sectional_factors(returns: DataFrame, expiries: DataFrame, min_rows: i
     ``expiries`` has symbol_code and expiry_date, one row per code, and is
     bounded by the contract listings, so it is broadcast.
     """
-    r = returns.where(F.col("ret").isNotNull()).join(F.broadcast(expiries), "symbol_code")
+    r = returns.where(F.col("ret").isNotNull()).join(small_side(expiries), "symbol_code")
     x = F.datediff(F.col("expiry_date"), F.to_date("bar_start_time")).cast("double")
     staged = r.select(F.substring("symbol_code", 1, 2).alias("root"), "bar_start_time", x.alias("x"), F.col("ret").alias("y"))
     return staged.groupBy("root", "bar_start_time").agg(
@@ -285,7 +287,8 @@ def pca_features(returns: DataFrame, k_components: int = 3, num_partitions: int
     keys = index.orderBy("k").collect()
     k = len(keys)
     n_parts = num_partitions or spark.sparkContext.defaultParallelism
-    long = r.join(F.broadcast(index), KEYS).select(F.unix_micros("bar_start_time").alias("t"), "k", "ret")
+    index = F.broadcast(index) if k <= BROADCAST_MAX_ROWS else index
+    long = r.join(index, KEYS).select(F.unix_micros("bar_start_time").alias("t"), "k", "ret")
     parted = long.repartition(n_parts, "t")
     sums = parted.mapInPandas(_moment_partials(k), _MOMENTS).groupBy("i", "j").agg(
         F.sum("xtx").alias("xtx"), F.sum("si").alias("si"), F.sum("m").alias("m")
@@ -472,7 +475,7 @@ def calendar_spreads(minute_bars: DataFrame, universe: DataFrame, source: str) -
         F.max(F.when(F.col("_e") == 2, F.col("symbol_code"))).alias("second_symbol"),
     ).where(F.col("second_symbol").isNotNull())
     b = minute_bars.where(F.col("source_system_name") == source).select("symbol_code", "bar_start_time", "close")
-    legs = F.broadcast(legs)
+    legs = small_side(legs)
     front = b.join(legs, b.symbol_code == legs.front_symbol).select(
         "root", "bar_start_time", "front_symbol", "second_symbol", F.col("close").alias("front_close")
     )

@@ -11,10 +11,23 @@ are emitted. Operations with bad arguments change nothing.
 
 The book is a sequential fold, which no window function can express. The
 two sides never interact and every feed session starts empty, so the fold
-runs independently per (code, session, side): rows are hash-partitioned on
-that key and sorted by seq within partitions, and ``mapInPandas`` streams
-through the sorted Arrow batches carrying only the current book, so memory
-stays at one book however long a session is.
+runs independently per (code, session, side). One code can still carry a
+large share of all operations, so a key's operations are also cut into
+chunks of consecutive seq values. What an operation does to the levels
+never depends on their contents (only what it emits does), so a chunk's
+whole effect is a slot map: each level after the chunk is either a level
+from before it or a value the chunk wrote. The fold runs in three steps:
+
+1. each chunk folds into its slot map, all chunks in parallel;
+2. per key, the slot maps of its chunks (a small table) are composed in
+   order, giving the book at the start of every chunk;
+3. each chunk is replayed from its starting book, in parallel, emitting
+   the changed levels and the order violations.
+
+Steps 1 and 3 hash-partition on (code, session, side, chunk), sort by seq
+within partitions and stream through the sorted Arrow batches with
+``mapInPandas``, carrying only the current book, so memory stays at one
+book however long a chunk is.
 """
 
 from __future__ import annotations
@@ -25,7 +38,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from quoteloom.functions.refs import l2_event_ref
@@ -59,28 +72,53 @@ def order_violation(prices: list[float], side: int) -> str | None:
     return None
 
 
+def shift_levels(arrays: list[list], op: int, pos: int, values: tuple) -> None:
+    """Move one side's parallel level arrays as operation ``op`` at ``pos`` does, in place.
+
+    Update writes ``values`` at ``pos``; insert shifts ``pos..`` one down,
+    dropping the last, and writes ``values`` at ``pos``; delete shifts the
+    deeper levels up and writes ``values`` (the empty level) last.
+    """
+    for arr, v in zip(arrays, values):
+        depth = len(arr)
+        if op == UPDATE:
+            arr[pos] = v
+        elif op == INSERT:
+            arr[pos + 1:] = arr[pos:depth - 1]
+            arr[pos] = v
+        else:
+            arr[pos:depth - 1] = arr[pos + 1:]
+            arr[depth - 1] = v
+
+
 def apply_operation(book: list[list], side: int, op: int, pos: int, price: float, size: float, ts: int):
     """Apply one argument-checked operation to one side in place.
 
     Returns ``(emitted_positions, violation)``.
     """
-    prices, sizes, times = book
-    depth = len(prices)
+    shift_levels(book, op, pos, (0.0, 0.0, 0) if op == DELETE else (price, size, ts))
     if op == UPDATE:
-        prices[pos], sizes[pos], times[pos] = price, size, ts
         return [pos], None
-    if op == INSERT:
-        for arr, v in ((prices, price), (sizes, size), (times, ts)):
-            arr[pos + 1:] = arr[pos:depth - 1]
-            arr[pos] = v
-    else:
-        for arr, v in ((prices, 0.0), (sizes, 0.0), (times, 0)):
-            arr[pos:depth - 1] = arr[pos + 1:]
-            arr[depth - 1] = v
-    bad = order_violation(prices, side)
+    bad = order_violation(book[0], side)
     if bad:
         return [], bad
-    return list(range(pos, depth)), None
+    return list(range(pos, len(book[0]))), None
+
+
+def new_slot_map(depth: int = DEPTH) -> list[list]:
+    """The identity slot map: level i comes from level i before (source -1 marks a written value)."""
+    return [list(range(depth)), [0.0] * depth, [0.0] * depth, [0] * depth]
+
+
+def map_operation(slots: list[list], op: int, pos: int, price: float, size: float, ts: int) -> None:
+    """Compose one operation onto a slot map, in place."""
+    shift_levels(slots, op, pos, (-1, 0.0, 0.0, 0) if op == DELETE else (-1, price, size, ts))
+
+
+def apply_slot_map(book: list[list], slots: list[list]) -> list[list]:
+    """The side that results from ``book`` after the operations summed up in ``slots``."""
+    src = slots[0]
+    return [[book[a][j] if j >= 0 else slots[a + 1][i] for i, j in enumerate(src)] for a in range(3)]
 
 
 # --- argument checks (stateless, in Catalyst) ---------------------------------------
@@ -112,6 +150,7 @@ FOLD_INPUT = [
     "code", "session", "side", "seq", "operation", "position", "price", "size_value", "ts_ms",
     "req_id", "market_maker", "is_smart_depth", "recv_us",
 ]
+FOLD_KEY = ["code", "session", "side"]
 FOLD_OUTPUT = StructType([
     StructField("seq", LongType()), StructField("req_id", IntegerType()), StructField("code", StringType()),
     StructField("operation", IntegerType()), StructField("op_position", IntegerType()),
@@ -122,17 +161,76 @@ FOLD_OUTPUT = StructType([
 ])
 _OUT = FOLD_OUTPUT.fieldNames()
 
+# Operations of consecutive seq values per chunk. A chunk is one task's
+# sequential work; the per-key table of chunk maps stays small.
+DEFAULT_CHUNK = 1 << 22
+
+_LEVELS = [StructField("prices", ArrayType(DoubleType())), StructField("sizes", ArrayType(DoubleType())),
+           StructField("times", ArrayType(LongType()))]
+CHUNK_MAPS = StructType([
+    StructField("code", StringType()), StructField("session", LongType()), StructField("side", IntegerType()),
+    StructField("chunk", LongType()), StructField("sources", ArrayType(IntegerType())), *_LEVELS,
+])
+CHUNK_STARTS = StructType([
+    StructField("code", StringType()), StructField("session", LongType()), StructField("side", IntegerType()),
+    StructField("chunk", LongType()), *_LEVELS,
+])
+
+
+def _chunk_maps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Step 1: one slot map per (key, chunk) of operations sorted by key, chunk and seq."""
+    key, slots, done = None, None, []
+
+    def flush():
+        if key is not None:
+            done.append((*key, slots[0], slots[1], slots[2], slots[3]))
 
-def _fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    key = None
-    book = None
     for b in batches:
-        out = {name: [] for name in _OUT}
-        cols = [b[c].tolist() for c in FOLD_INPUT]
-        for code, session, side, seq, op, pos, price, size, ts, req_id, mm, smart, recv in zip(*cols):
+        cols = [b[c].tolist() for c in ("code", "session", "side", "chunk", "operation", "position", "price",
+                                        "size_value", "ts_ms")]
+        for code, session, side, chunk, op, pos, price, size, ts in zip(*cols):
+            k = (code, session, side, chunk)
+            if k != key:
+                flush()
+                key, slots = k, new_slot_map()
+            map_operation(slots, op, pos, price, size, ts)
+        if done:
+            yield pd.DataFrame(done, columns=CHUNK_MAPS.fieldNames())
+            done = []
+    flush()
+    if done:
+        yield pd.DataFrame(done, columns=CHUNK_MAPS.fieldNames())
+
+
+def _chunk_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Step 2: the book at the start of each chunk, composing a key's chunk maps in chunk order."""
+    key, book = None, None
+    for b in batches:
+        out = []
+        for code, session, side, chunk, src, prices, sizes, times in b[CHUNK_MAPS.fieldNames()].itertuples(
+                index=False, name=None):
             k = (code, session, side)
             if k != key:
                 key, book = k, new_side()
+            out.append((code, session, side, chunk, list(book[0]), list(book[1]), list(book[2])))
+            book = apply_slot_map(book, [list(src), list(prices), list(sizes), list(times)])
+        yield pd.DataFrame(out, columns=CHUNK_STARTS.fieldNames())
+
+
+def _replay_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Step 3: replay each chunk from its starting book (the chunk's first row, ``is_start``)."""
+    book = None
+    for b in batches:
+        out = {name: [] for name in _OUT}
+        cols = [b[c].tolist() for c in (*FOLD_INPUT, "is_start", "prices", "sizes", "times")]
+        for (code, session, side, seq, op, pos, price, size, ts, req_id, mm, smart, recv,
+             is_start, prices, sizes, times) in zip(*cols):
+            if is_start:
+                book = [list(prices), list(sizes), [int(t) for t in times]]
+                continue
+            # Start rows leave nulls in the operation columns, so pandas may hand integers over as floats.
+            seq, side, op, pos, ts, req_id, recv = (int(v) for v in (seq, side, op, pos, ts, req_id, recv))
+            smart = bool(smart)
             emitted, bad = apply_operation(book, side, op, pos, price, size, ts)
             rows = [(pos, None, None, None, bad)] if bad else [
                 (p, book[0][p], book[1][p], book[2][p], None) for p in emitted
@@ -143,18 +241,30 @@ def _fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=_OUT)
 
 
-def fold_books(ops: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def fold_books(ops: DataFrame, num_partitions: int | None = None, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Fold argument-checked, gated operations per (code, session, side) in seq order.
 
     Output: one row per emitted level (reason null) and one per operation
     that broke book order (reason set). The operation's own columns pass
-    through the fold, so nothing is joined back afterwards.
+    through the fold, so nothing is joined back afterwards. The result is
+    the same for any ``chunk_size``.
     """
     n = num_partitions or ops.sparkSession.sparkContext.defaultParallelism
-    staged = ops.select(*FOLD_INPUT).repartition(n, "code", "session", "side").sortWithinPartitions(
-        "code", "session", "side", "seq"
+    chunked = ops.select(*FOLD_INPUT).withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_size)).cast("long"))
+    keyed = [*FOLD_KEY, "chunk"]
+    maps = chunked.repartition(n, *keyed).sortWithinPartitions(*keyed, "seq").mapInPandas(_chunk_maps, CHUNK_MAPS)
+    starts = maps.repartition(n, *FOLD_KEY).sortWithinPartitions(*FOLD_KEY, "chunk").mapInPandas(
+        _chunk_starts, CHUNK_STARTS
+    )
+    # Each chunk's starting book becomes its first row: same key and chunk, sorted before every seq.
+    start_rows = starts.select(
+        *FOLD_KEY, "chunk", (F.col("chunk") * F.lit(chunk_size) - 1).alias("seq"),
+        F.lit(True).alias("is_start"), "prices", "sizes", "times",
     )
-    return staged.mapInPandas(_fold_partitions, FOLD_OUTPUT)
+    op_rows = chunked.withColumn("is_start", F.lit(False))
+    both = op_rows.unionByName(start_rows, allowMissingColumns=True)
+    staged = both.repartition(n, *keyed).sortWithinPartitions(*keyed, "seq", F.col("is_start").desc())
+    return staged.mapInPandas(_replay_chunks, FOLD_OUTPUT)
 
 
 def book_inputs(

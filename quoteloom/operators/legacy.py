@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.refs import tick_event_ref
 from quoteloom.operators.fill import DEFAULT_BUCKET, latest_before
+from quoteloom.operators.lookup import small_side
 
 LEGACY_SOURCE = "interactive_brokers_tws_api"
 LEGACY_COMPONENT = "ib_connector_legacy"
@@ -29,9 +30,10 @@ def _valid(state: Column, status: Column) -> Column:
 def with_codes(events: DataFrame, request_ids: DataFrame) -> DataFrame:
     """Attach ``code`` by ``req_id``; events of unknown request ids are dropped.
 
-    ``request_ids`` holds at most a few fronts per root, so it is broadcast.
+    ``request_ids`` holds at most a few fronts per root, so it is broadcast
+    behind a row-count check.
     """
-    ids = F.broadcast(request_ids.select("req_id", "code"))
+    ids = small_side(request_ids.select("req_id", "code"))
     return events.join(ids, "req_id", "inner")
 
 
@@ -42,7 +44,7 @@ def feed_states(control: DataFrame, request_ids: DataFrame) -> DataFrame:
     starts), is_start and is_end. The control log is small next to the
     events it gates, so this window per (code, feed) stays cheap.
     """
-    codes = F.broadcast(request_ids.select(F.col("code").alias("symbol_code")).distinct())
+    codes = small_side(request_ids.select(F.col("code").alias("symbol_code")).distinct())
     c = control.where(F.col("feed").isin(FEEDS)).join(codes, "symbol_code", "left_semi")
     w = Window.partitionBy("symbol_code", "feed").orderBy("seq")
     valid = _valid(F.col("state"), F.col("status"))

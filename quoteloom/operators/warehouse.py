@@ -1,8 +1,10 @@
 """Star-schema warehouse: dimensions, facts and the five-minute candle mart.
 
-Dimensions are small (instruments, sources, releases, dates, intervals) and
-bounded by the reference data, so facts join them by broadcast: the large
-fact inputs are never shuffled for a key lookup. Surrogate keys number the
+Dimensions are small next to the facts (instruments, sources, releases,
+dates, intervals). Reference-table lookups are broadcast behind a row-count
+check; dimensions aggregated from the facts' own inputs are joined plainly,
+so adaptive execution broadcasts them from their runtime size, and falls
+back to a shuffle join when a dimension outgrows the threshold. Surrogate keys number the
 members in code-point order of their natural keys; they are stable only
 under a full rebuild, which is how the warehouse is loaded.
 """
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.operators.bars import bars_from_ticks, rollup_bars
+from quoteloom.operators.lookup import small_side
 
 # Candle intervals of the interval dimension: value, unit and seconds.
 INTERVALS = [(1, "second", 1), (1, "minute", 60), (5, "minute", 300), (15, "minute", 900), (1, "hour", 3600), (1, "day", 86400)]
@@ -56,7 +59,7 @@ def dim_instrument(ticks: DataFrame, l2: DataFrame, symbols: DataFrame) -> DataF
     members = from_ticks.join(from_l2, keys, "full").select(
         *keys, F.coalesce("symbol_type", "l2_type").alias("symbol_type")
     )
-    spec = F.broadcast(symbols.select(*keys, "underlying", "tick_size", "price_unit", "contract_unit"))
+    spec = small_side(symbols.select(*keys, "underlying", "tick_size", "price_unit", "contract_unit"))
     out = _numbered(members.join(spec, keys, "left"), keys, "instrument_key")
     return out.select(
         "instrument_key", *keys, "symbol_type", "underlying", "tick_size", "price_unit", "contract_unit"
@@ -89,8 +92,8 @@ def dim_interval(spark: SparkSession, intervals=INTERVALS) -> DataFrame:
 
 
 def _keys(df: DataFrame, instruments: DataFrame, sources: DataFrame) -> DataFrame:
-    ins = F.broadcast(instruments.select("source_system_name", "symbol_code", "instrument_key"))
-    src = F.broadcast(sources)
+    ins = instruments.select("source_system_name", "symbol_code", "instrument_key")
+    src = sources
     return df.join(ins, ["source_system_name", "symbol_code"]).join(src, "source_system_name")
 
 
@@ -112,8 +115,8 @@ def fact_derivatives_l2(l2: DataFrame, instruments: DataFrame, sources: DataFram
 
 def fact_economic_release(economic: DataFrame, sources: DataFrame, releases: DataFrame) -> DataFrame:
     """Release fields with date, source and (when referenced) release keys."""
-    rel = F.broadcast(releases.select("source_system_name", "publisher_code", "release_code", "release_key"))
-    joined = economic.join(F.broadcast(sources), "source_system_name").join(
+    rel = releases.select("source_system_name", "publisher_code", "release_code", "release_key")
+    joined = economic.join(sources, "source_system_name").join(
         rel, ["source_system_name", "publisher_code", "release_code"], "left"
     )
     return joined.select(
@@ -156,7 +159,7 @@ def mart_5m_candles(candles: DataFrame, sources: DataFrame, intervals: DataFrame
     """One source's five-minute candles, labelled ``5_minute``."""
     src = sources.where(F.col("source_system_name") == source).select("source_system_key")
     five = intervals.where((F.col("interval_value") == 5) & (F.col("interval_unit") == "minute")).select("interval_key")
-    picked = candles.join(F.broadcast(src), "source_system_key").join(F.broadcast(five), "interval_key")
+    picked = candles.join(small_side(src), "source_system_key").join(small_side(five), "interval_key")
     return picked.select(
         "date_key", "instrument_key", "candle_end_time", "open", "high", "low", "close", "volume",
         "open_interest", F.lit("5_minute").alias("interval_label"),

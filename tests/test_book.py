@@ -164,3 +164,33 @@ def test_trade_feed_matches_plain_gate(spark, odd_replay):
     base, (_, _, kept), _ = odd_replay
     got = sorted(r.seq for r in legacy.legacy_trade_feed(spark, base).select("seq").collect())
     assert got == kept
+
+
+@pytest.mark.parametrize("chunk_size", [1, 13, 997])
+def test_fold_is_the_same_for_any_chunk_size(spark, data_dir, chunk_size):
+    from pyspark.sql import functions as F
+
+    from quoteloom.operators import book, contracts
+
+    base = f"{data_dir}/odd"
+    ids = contracts.legacy_request_ids(read_table(spark, base, "legacy_listings"))
+    inputs = book.book_inputs(read_table(spark, base, "depth_updates"), read_table(spark, base, "feed_control"), ids)
+    ops = inputs.where(F.col("arg_reason").isNull())
+    assert_same(spark_rows(book.fold_books(ops, chunk_size=chunk_size)), spark_rows(book.fold_books(ops)))
+
+
+def test_slot_map_equals_direct_replay():
+    import random
+
+    from quoteloom.operators.book import apply_slot_map, map_operation, new_slot_map
+
+    rng = random.Random(7)
+    start = [[float(rng.randint(0, 9)) for _ in range(12)], [1.0] * 12, list(range(12))]
+    direct = [list(a) for a in start]
+    slots = new_slot_map()
+    for i in range(200):
+        op, pos = rng.randint(0, 2), rng.randint(0, 11)
+        price, size = float(rng.randint(1, 99)), float(rng.randint(1, 5))
+        apply_operation(direct, 0, op, pos, price, size, 1000 + i)
+        map_operation(slots, op, pos, price, size, 1000 + i)
+    assert apply_slot_map(start, slots) == direct
