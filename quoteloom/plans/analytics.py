@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.codes import contract_code, eight_digit_expiry
-from quoteloom.operators import analytics, contracts, serving
+from quoteloom.operators import analytics, contracts, factors, serving
 from quoteloom.plans.ticks import minute_bars
 from quoteloom.plans.warehouse import macro_release_load
 from quoteloom.sources.tables import read_table
@@ -52,6 +52,17 @@ def cross_sectional_factors(spark: SparkSession, base: str) -> DataFrame:
     return analytics.cross_sectional_factors(minute_returns(spark, base), listing_expiries(spark, base))
 
 
+def nonlinear_factor_model(spark: SparkSession, base: str) -> DataFrame:
+    """Per contract: fixed-point factor loading, least-squares and pseudo-Huber (Newton-Raphson) fits on the
+    common factor of one-minute returns."""
+    return factors.nonlinear_factor_model(minute_returns(spark, base))[0]
+
+
+def common_factor(spark: SparkSession, base: str) -> DataFrame:
+    """The common factor of one-minute returns per minute, from the fixed-point iteration."""
+    return factors.nonlinear_factor_model(minute_returns(spark, base))[1]
+
+
 def pca_features(spark: SparkSession, base: str) -> DataFrame:
     """Scores of the leading three principal components of the minute return matrix."""
     return analytics.pca_features(minute_returns(spark, base), 3)[0]

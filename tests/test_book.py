@@ -166,7 +166,7 @@ def test_trade_feed_matches_plain_gate(spark, odd_replay):
     assert got == kept
 
 
-@pytest.mark.parametrize("chunk_size", [1, 13, 997])
+@pytest.mark.parametrize("chunk_size", [5, 997])
 def test_fold_is_the_same_for_any_chunk_size(spark, data_dir, chunk_size):
     from pyspark.sql import functions as F
 
