@@ -50,6 +50,19 @@ def dim_date(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.dim_date(spark, row["lo"], row["hi"])
 
 
+def _l2_once(spark: SparkSession, base: str) -> DataFrame:
+    """The legacy L2 rows, checkpointed: a fact and its dimensions read them three times, and the
+    book fold behind them would otherwise run once per read."""
+    return legacy_book_to_l2(spark, base).checkpoint()
+
+
+def _dims(spark: SparkSession, base: str, ticks: DataFrame, l2: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Instrument and source dimensions over inputs built once by the caller and shared with its fact."""
+    instruments = warehouse.dim_instrument(ticks, l2, symbol_current(spark, base))
+    sources = warehouse.dim_source_system(read_table(spark, base, "tick_store"), macro_release_load(spark, base), l2)
+    return instruments, sources
+
+
 def dim_instrument(spark: SparkSession, base: str) -> DataFrame:
     """Instruments of deduplicated ticks and legacy L2 rows with their specification."""
     return warehouse.dim_instrument(_ticks(spark, base), legacy_book_to_l2(spark, base), symbol_current(spark, base))
@@ -74,16 +87,14 @@ def dim_interval(spark: SparkSession, base: str) -> DataFrame:
 
 def fact_derivatives_tick(spark: SparkSession, base: str) -> DataFrame:
     """Tick fact with date, instrument and source keys."""
-    return warehouse.fact_derivatives_tick(
-        _ticks(spark, base), dim_instrument(spark, base), dim_source_system(spark, base)
-    )
+    ticks = _ticks(spark, base)
+    return warehouse.fact_derivatives_tick(ticks, *_dims(spark, base, ticks, _l2_once(spark, base)))
 
 
 def fact_derivatives_l2(spark: SparkSession, base: str) -> DataFrame:
     """Order-book fact with date, instrument and source keys."""
-    return warehouse.fact_derivatives_l2(
-        legacy_book_to_l2(spark, base), dim_instrument(spark, base), dim_source_system(spark, base)
-    )
+    l2 = _l2_once(spark, base)
+    return warehouse.fact_derivatives_l2(l2, *_dims(spark, base, _ticks(spark, base), l2))
 
 
 def fact_economic_release(spark: SparkSession, base: str) -> DataFrame:
@@ -96,16 +107,17 @@ def fact_economic_release(spark: SparkSession, base: str) -> DataFrame:
 def fact_candles(spark: SparkSession, base: str) -> DataFrame:
     """Candle fact for every interval of the interval dimension."""
     intervals = [(k, s) for k, (_, _, s) in enumerate(sorted(warehouse.INTERVALS, key=lambda x: x[2]), start=1)]
-    return warehouse.fact_candles(
-        _ticks(spark, base), dim_instrument(spark, base), dim_source_system(spark, base), intervals
-    )
+    ticks = _ticks(spark, base)
+    return warehouse.fact_candles(ticks, *_dims(spark, base, ticks, _l2_once(spark, base)), intervals)
 
 
 def mart_5m_candles(spark: SparkSession, base: str, source: str = WEB_SOURCE) -> DataFrame:
     """One source's five-minute candles as the analyst mart."""
-    return warehouse.mart_5m_candles(
-        fact_candles(spark, base), dim_source_system(spark, base), dim_interval(spark, base), source
-    )
+    intervals = [(k, s) for k, (_, _, s) in enumerate(sorted(warehouse.INTERVALS, key=lambda x: x[2]), start=1)]
+    ticks = _ticks(spark, base)
+    instruments, sources = _dims(spark, base, ticks, _l2_once(spark, base))
+    candles = warehouse.fact_candles(ticks, instruments, sources, intervals)
+    return warehouse.mart_5m_candles(candles, sources, dim_interval(spark, base), source)
 
 
 # Reference SQL (DuckDB dialect, input tables as views under their names).
