@@ -22,7 +22,10 @@ def whole_text(text: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    """The words of a text. Splitting at one plain character is much faster than at a pattern."""
+    for white in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(white), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def count_matches(text: Column, pattern: str) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.llm import licenses, line_dedup, mixing, near_duplicates, personal_data, quality_rules, sharding
+from quoteloom.llm import (chat_format, decontamination, licenses, line_dedup, mixing, near_duplicates, personal_data,
+                           quality_classifier, quality_rules, sharding)
 from quoteloom.sources.tables import table_path
 
 N_SHARDS = 40
@@ -81,3 +82,31 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicates(documents(spark, base))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark passages found in the documents."""
+    benchmark = spark.read.parquet(table_path(base, "benchmark"))
+    return decontamination.leaked_passages(documents(spark, base), benchmark)
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document; a fourth of the ids is kept out of the labels to learn from."""
+    stats = quality_classifier.statistics(documents(spark, base)).checkpoint()
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = spark.read.parquet(table_path(base, "labels")).where(~held_out)
+    scored = quality_classifier.score(stats, labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Digests of formatted chats (``conv_id``, ``record``), all read back from the formatted text."""
+    chats = chat_format.format_chats(records)
+    turns = chat_format.read_back(F.col("formatted"))
+    told = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = chat_format.loss_text(F.col("formatted"), F.col("loss_spans"))
+    return chats.select(
+        "conv_id", F.size(turns).cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))

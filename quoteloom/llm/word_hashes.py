@@ -1,7 +1,7 @@
 """Hashes of all words of many texts at once, for tasks that read Arrow batches.
 
-A word is a run of ASCII letters and digits and of anything beyond ASCII;
-A-Z count as lower case. The hash of a word is a difference of running sums
+A word is a run of ASCII letters and digits and of anything beyond ASCII, in
+lower case. The hash of a word is a difference of running sums
 over bytes, so the cost per byte is a few array operations.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes handled at once: keeps the arrays of a task small, whatever the batch holds.
 BLOCK = 1 << 20
@@ -32,7 +33,7 @@ def _inverse(x: int) -> int:
 
 
 _IN_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
-_CODE = mix(np.array([ord(chr(c).lower()) if c < 128 else c for c in range(256)], dtype=_U) + _U(1))
+_CODE = mix(np.arange(1, 257, dtype=_U))
 _POWER = np.multiply.accumulate(np.r_[_U(1), np.full(BLOCK, _STEP)])
 _UNDO = np.multiply.accumulate(np.r_[_U(1), np.full(BLOCK, _U(_inverse(int(_STEP))))])
 
@@ -72,7 +73,9 @@ def word_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, n
     are ``hashes[bounds[k]:bounds[k + 1]]``. Null texts have none.
     """
     for batch in batches:
-        texts = [t or b"" for t in batch.column(1).cast(pa.large_string()).cast(pa.large_binary()).to_pylist()]
+        lower = pc.utf8_lower(batch.column(1)).cast(pa.large_binary() if pa.types.is_large_string(
+            batch.column(1).type) else pa.binary())
+        texts = [t or b"" for t in lower.to_pylist()]
         first, size = 0, 0
         for i, t in enumerate([*texts, None]):
             if t is None or (size and size + len(t) > BLOCK):
