@@ -1,7 +1,7 @@
 """Finding licence notices: exact phrases, and lines that contain most words of a known notice.
 
 The second part is a set-similarity join between lines and notices. Words are
-ordered by how many lines hold them, rarest first. A line that contains the
+ordered by how many documents hold them, rarest first. A line that contains the
 required share of a notice's words must share one of the notice's rarest
 words, hold enough of its words at all, and have enough of them left after
 the first shared one. These filters leave few lines, and lose none; the
@@ -23,6 +23,7 @@ from quoteloom.llm.expressions import ascii_lower, count_matches, let, whole_tex
 
 # Runs of digits, ASCII letters and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"apache license": "apache", "general public license": "gpl", "mit license": "mit"}
 # Wording of public licence notices, by the label that it stands for.
 NOTICES: tuple[tuple[str, str], ...] = (
@@ -77,14 +78,12 @@ def notice_lines(docs: DataFrame, id_col: str = "doc_id", notices: Sequence[tupl
     sets = [(label, sorted(set(text.split(" ")))) for label, text in notices]
     vocabulary = sorted({w for _, s in sets for w in s})
     fewest = min(math.ceil(least * len(s)) for _, s in sets)
-    lines = docs.select(id_col, F.posexplode(F.split(whole_text(), "\n")).alias("line", "text"))
 
-    def known_words(order: list[str]) -> DataFrame:
-        """The notice words of each line, in the given order."""
-        known = F.array_intersect(F.array(*map(F.lit, order)), words_of(F.col("text")))
-        return lines.select(id_col, "line", known.alias("words"))
+    def known_words(text: Column, order: list[str]) -> Column:
+        """The distinct notice words of a text, in the given order."""
+        return F.array_intersect(F.array(*map(F.lit, order)), F.split(F.lower(text), BETWEEN))
 
-    counts = known_words(vocabulary).select(F.explode("words").alias("word")).groupBy("word").count()
+    counts = docs.select(F.explode(known_words(whole_text(), vocabulary)).alias("word")).groupBy("word").count()
     # As many numbers as the notices have words.
     frequency = {r["word"]: r["count"] for r in counts.collect()}
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
@@ -93,12 +92,16 @@ def notice_lines(docs: DataFrame, id_col: str = "doc_id", notices: Sequence[tupl
     for label, words in sets:
         words, needed = sorted(words, key=rank.get), math.ceil(least * len(words))
         index += [(w, i, label, words, needed) for i, w in enumerate(words[: len(words) - needed + 1])]
+    rare = F.array(*(F.lit(w) for w in sorted({x[0] for x in index})))
     index = docs.sparkSession.createDataFrame(
         index, "word string, at int, label string, notice array<string>, needed int")
-    blocks = known_words(order).where(F.size("words") >= fewest)
-    rare = blocks.select("*", F.posexplode("words").alias("line_at", "word"))
+    lines = (docs.where(F.arrays_overlap(F.split(F.lower(whole_text()), BETWEEN), rare))
+             .select(id_col, F.posexplode(F.split(whole_text(), "\n")).alias("line", "text")))
+    blocks = lines.select(id_col, "line", known_words(F.col("text"), order).alias("words")).where(
+        F.size("words") >= fewest)
+    starts = blocks.select("*", F.posexplode("words").alias("line_at", "word"))
     left = F.least(F.size("notice") - F.col("at"), F.size("words") - F.col("line_at"))
-    pairs = rare.join(F.broadcast(index), "word").where(
+    pairs = starts.join(F.broadcast(index), "word").where(
         (F.size("words") >= F.col("needed")) & (left >= F.col("needed")))
     overlap = F.size(F.array_intersect("words", "notice"))
     return (pairs.where(overlap >= F.col("needed"))

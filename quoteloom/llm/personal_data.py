@@ -77,9 +77,12 @@ def mentions(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
 def free_candidates(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Candidates that overlap no valid base match of their document."""
     rows = found.where(F.col("valid")).withColumn("base", F.col("kind") != "id")
-    by_start = Window.partitionBy(id_col).orderBy("start", F.desc("base"), "end")
-    before = F.max(F.when(F.col("base"), F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.min(F.when(F.col("base"), F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
+    # Both look back in their order: a frame up to the last row would be read anew for every row.
+    forward = Window.partitionBy(id_col).orderBy("start", F.desc("base"), "end")
+    backward = Window.partitionBy(id_col).orderBy(F.desc("start"), "base", F.desc("end"))
+    earlier = (Window.unboundedPreceding, -1)
+    before = F.max(F.when(F.col("base"), F.col("end"))).over(forward.rowsBetween(*earlier))
+    after = F.min(F.when(F.col("base"), F.col("start"))).over(backward.rowsBetween(*earlier))
     free = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
     return rows.withColumn("free", free).where(~F.col("base") & F.col("free")).drop("base", "free")
 

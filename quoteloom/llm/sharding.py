@@ -66,11 +66,12 @@ class Permutation:
     def longest_walk(self) -> int:
         """The most steps that any number needs, found from the cells beyond n (fewer than the grid's side)."""
         most = 1
-        for x in range(self.n, self.left * self.right):
-            steps = 2
-            while (x := self._once(x)) >= self.n:
-                steps += 1
-            most = max(most, steps)
+        for first in range(self.n, self.left * self.right):
+            steps, x = 2, self._once(first)
+            while x >= self.n and x != first:  # some cycles stay beyond n, where no row starts
+                steps, x = steps + 1, self._once(x)
+            if x < self.n:
+                most = max(most, steps)
         return most
 
     def apply(self, rows: DataFrame, column: str) -> DataFrame:
