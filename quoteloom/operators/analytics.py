@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from quoteloom.functions.dates import utc_date
 from quoteloom.operators.fill import carry_forward, number_rows, rolling_chunks
 from quoteloom.operators.lookup import BROADCAST_MAX_ROWS, small_side
 
@@ -235,7 +236,7 @@ def cross_sectional_factors(returns: DataFrame, expiries: DataFrame, min_rows: i
     bounded by the contract listings, so it is broadcast.
     """
     r = returns.where(F.col("ret").isNotNull()).join(small_side(expiries), "symbol_code")
-    x = F.datediff(F.col("expiry_date"), F.to_date("bar_start_time")).cast("double")
+    x = F.datediff(F.col("expiry_date"), utc_date("bar_start_time")).cast("double")
     staged = r.select(F.substring("symbol_code", 1, 2).alias("root"), "bar_start_time", x.alias("x"), F.col("ret").alias("y"))
     return staged.groupBy("root", "bar_start_time").agg(
         F.count(F.lit(1)).alias("n"),

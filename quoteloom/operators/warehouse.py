@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quoteloom.functions.dates import utc_date
 from quoteloom.operators.bars import bars_from_ticks, rollup_bars
 from quoteloom.operators.lookup import small_side
 
@@ -23,8 +24,12 @@ from quoteloom.operators.lookup import small_side
 INTERVALS = [(1, "second", 1), (1, "minute", 60), (5, "minute", 300), (15, "minute", 900), (1, "hour", 3600), (1, "day", 86400)]
 
 
-def date_key(ts_or_date) -> F.Column:
-    d = F.to_date(ts_or_date)
+def date_key(time) -> F.Column:
+    """The UTC date of a timestamp as yyyymmdd."""
+    return key_of_date(utc_date(time))
+
+
+def key_of_date(d) -> F.Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
@@ -37,7 +42,7 @@ def dim_date(spark: SparkSession, first: dt.date | None, last: dt.date | None) -
     d = F.date_add(F.lit(first), F.col("id").cast("int"))
     cal = spark.range(days).select(d.alias("date"))
     return cal.select(
-        date_key(F.col("date")).alias("date_key"), "date",
+        key_of_date("date").alias("date_key"), "date",
         F.year("date").alias("year"), F.month("date").alias("month"), F.dayofmonth("date").alias("day"),
         (F.weekday("date") + 1).cast("int").alias("day_of_week"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.functions.dates import utc_date
 from quoteloom.operators import macro, quality, serving
 from quoteloom.operators import warehouse as wh
 from quoteloom.plans import legacy as legacy_plans
@@ -38,8 +39,8 @@ def warehouse_build(spark: SparkSession, base: str, out_dir: str | None = None)
     symbols = save("derivative_symbols", macro.symbol_current(read_table(spark, base, "symbol_refs")))
     releases = save("economic_data_releases", macro.release_current(read_table(spark, base, "release_refs")))
 
-    bounds = ticks.select(F.to_date("tick_time").alias("d")).unionByName(
-        economic.select(F.to_date("release_time").alias("d"))
+    bounds = ticks.select(utc_date("tick_time").alias("d")).unionByName(
+        economic.select(utc_date("release_time").alias("d"))
     ).agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
     save("dim_date", wh.dim_date(spark, bounds["lo"], bounds["hi"]))
     instruments = save("dim_instrument", wh.dim_instrument(ticks, l2, symbols))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.functions.dates import utc_date
 from quoteloom.operators import macro, serving, warehouse
 from quoteloom.plans.legacy import legacy_book_to_l2
 from quoteloom.sources.tables import read_table
@@ -43,8 +44,8 @@ def _ticks(spark: SparkSession, base: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, base: str) -> DataFrame:
     """Calendar over every date of stored ticks and loaded releases."""
-    ticks = read_table(spark, base, "tick_store").select(F.to_date("tick_time").alias("d"))
-    rel = macro_release_load(spark, base).select(F.to_date("release_time").alias("d"))
+    ticks = read_table(spark, base, "tick_store").select(utc_date("tick_time").alias("d"))
+    rel = macro_release_load(spark, base).select(utc_date("release_time").alias("d"))
     # Two scalars, the first and last date, come back to the driver.
     row = ticks.unionByName(rel).agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
     return warehouse.dim_date(spark, row["lo"], row["hi"])

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quoteloom.functions.dates import utc_date
+
 # Rows per output file: few large files, each still a manageable task output.
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def with_event_date(rows: DataFrame, time_col: str = "tick_time", name: str = "event_date") -> DataFrame:
-    """Add the UTC date of ``time_col`` (the session runs in UTC)."""
-    return rows.withColumn(name, F.to_date(F.col(time_col)))
+    """Add the UTC date of ``time_col``."""
+    return rows.withColumn(name, utc_date(time_col))
 
 
 def store_layout(

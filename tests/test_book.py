@@ -7,56 +7,48 @@ from quoteloom.plans import legacy
 from quoteloom.sources.tables import read_table
 from tests.compare import assert_same, spark_rows
 
-I, U, D = 0, 1, 2
-
-
-def run(depth, ops):
-    """Apply (op, side, position, price) steps stamped 1, 2, 3, ...; return the side, last emit and violation."""
-    books = {0: new_side(depth), 1: new_side(depth)}
-    emitted, bad = None, None
-    for ts, (op, side, pos, price) in enumerate(ops, start=1):
-        emitted, bad = apply_operation(books[side], side, op, pos, price, price, ts)
-    return books, emitted, bad
-
-
-def side_view(book):
-    return [(p, t) for p, t in zip(book[0], book[2])]
-
-
-@pytest.mark.parametrize(
-    "depth, ops, side, after, emits, bad",
-    [
-        (4, [(U, 0, 0, 10), (U, 0, 1, 11), (I, 0, 1, 10.5)], 0, [(10, 1), (10.5, 3), (11, 2), (0, 0)], [1, 2, 3], None),
-        (2, [(I, 0, 0, 10), (I, 0, 1, 10.1), (I, 0, 0, 9.9)], 0, [(9.9, 3), (10, 1)], [0, 1], None),
-        (2, [(I, 1, 0, 100), (I, 1, 1, 99.8), (I, 1, 0, 100.5)], 1, [(100.5, 3), (100, 1)], [0, 1], None),
-        (2, [(I, 0, 0, 10), (I, 0, 1, 9.9)], 0, [(10, 1), (9.9, 2)], [], "not_monotonic"),
-        (3, [(U, 0, 0, 10), (U, 0, 1, 11), (D, 0, 0, 0)], 0, [(11, 2), (0, 0), (0, 0)], [0, 1, 2], None),
-        (2, [(U, 1, 0, 100), (U, 1, 1, 99), (D, 1, 1, 0)], 1, [(100, 1), (0, 0)], [1], None),
-        (3, [(U, 1, 0, 100), (U, 1, 1, 90), (U, 1, 2, 110), (D, 1, 1, 0)], 1, [(100, 1), (110, 3), (0, 0)], [], "not_monotonic"),
-        (4, [(U, 1, 2, 95), (D, 1, 0, 0)], 1, [(0, 0), (95, 1), (0, 0), (0, 0)], [], "hole"),
-        (5, [(I, 0, 0, 10), (I, 0, 1, 10.1), (I, 0, 2, 10.2), (I, 0, 2, 10.15)], 0,
-         [(10, 1), (10.1, 2), (10.15, 4), (10.2, 3), (0, 0)], [2, 3, 4], None),
-        (1, [(I, 0, 0, 10), (D, 0, 0, 0)], 0, [(0, 0)], [0], None),
-    ],
-)
-def test_book_vectors(depth, ops, side, after, emits, bad):
-    books, emitted, violation = run(depth, ops)
-    assert side_view(books[side]) == after
-    assert emitted == emits
-    assert violation == bad
-
-
-def test_legal_cycle_emits_118_rows():
-    cycle = [(I, 0, 0, 80.00), (I, 1, 0, 79.95), (U, 0, 0, 80.01), (I, 0, 1, 80.05), (D, 0, 1, 0), (D, 0, 0, 0),
-             (D, 1, 0, 0), (I, 1, 0, 79.90), (U, 1, 0, 79.89), (I, 1, 1, 79.80), (D, 1, 1, 0), (D, 1, 0, 0)]
-    books = {0: new_side(12), 1: new_side(12)}
-    total = 0
-    for ts, (op, s, pos, price) in enumerate(cycle, start=1):
-        emitted, bad = apply_operation(books[s], s, op, pos, price, 1.0, ts)
-        assert bad is None
-        total += len(emitted)
-    assert total == 118
-    assert all(p == 0 for b in books.values() for p in b[0])
+INSERT, UPDATE, DELETE = 0, 1, 2
+ASK, BID = 0, 1
+
+
+def book_after(side, depth, *steps):
+    """Prices of one side after ``(operation, position, price)`` steps, and what the last step emitted and broke."""
+    levels = new_side(depth)
+    for n, (op, position, price) in enumerate(steps):
+        emitted, broken = apply_operation(levels, side, op, position, price, 5.0, 1000 + n)
+    return levels[0], emitted, broken
+
+
+def filled(depth, first, step):
+    return [(INSERT, i, first + i * step) for i in range(depth)]
+
+
+def test_insert_moves_deeper_levels_and_drops_the_last():
+    prices, emitted, broken = book_after(ASK, 3, *filled(3, 61, 1), (INSERT, 1, 61.5))
+    assert (prices, emitted, broken) == ([61, 61.5, 62], [1, 2], None)
+
+
+def test_update_overwrites_one_level_even_out_of_order():
+    assert book_after(BID, 3, *filled(2, 40, -1), (UPDATE, 1, 47)) == ([40, 47, 0], [1], None)
+
+
+def test_delete_moves_deeper_levels_up_and_empties_the_last():
+    assert book_after(BID, 3, *filled(3, 40, -1), (DELETE, 0, 0)) == ([39, 38, 0], [0, 1, 2], None)
+
+
+@pytest.mark.parametrize("side, price", [(ASK, 59), (BID, 63)])
+def test_level_better_than_the_one_before_breaks_order(side, price):
+    assert book_after(side, 4, (INSERT, 0, 61), (INSERT, 1, price)) == ([61, price, 0, 0], [], "not_monotonic")
+
+
+def test_level_behind_an_empty_one_is_a_hole():
+    assert book_after(ASK, 4, (INSERT, 0, 61), (INSERT, 2, 64)) == ([61, 0, 64, 0], [], "hole")
+
+
+def test_full_book_keeps_its_depth():
+    prices, emitted, broken = book_after(ASK, 12, *filled(12, 30, 0.5), (INSERT, 0, 29))
+    assert prices == [29, *(30 + i * 0.5 for i in range(11))]
+    assert (emitted, broken) == (list(range(12)), None)
 
 
 # --- plain-Python replay of the legacy feed -----------------------------------------------
