@@ -48,7 +48,12 @@ def class_length(n_words: int) -> int:
     return length
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
+def walk_bits(words: np.ndarray) -> list[np.ndarray]:
+    """For each repetition, 64 random bits of every word; a walk takes them in turn, one per step."""
+    return [mix(words + _U(repetition + 1)) for repetition in range(REPETITIONS)]
+
+
+def walk_keys(words: np.ndarray, bits: list[np.ndarray], starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
     """For each repetition, the key of the walk that begins at each start.
 
     The walk moves on at every other step on average, so that it stays within
@@ -57,14 +62,11 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, length: int) -> Iterator[np
     steps = int(1.6 * length)
     for repetition in range(REPETITIONS):
         chosen = set(np.random.default_rng([length, repetition]).choice(steps, SAMPLES, replace=False).tolist())
-        bits = mix(words + _U(repetition + 1))
         at, key = starts.copy(), np.full(len(starts), length * REPETITIONS + repetition, _U)
         for step in range(max(chosen) + 1):
             if step in chosen:
                 key = mix(key * _U(31) + words[at])
-            if step % 64 == 63:
-                bits = mix(bits)
-            at += ((bits[at] >> _U(step % 64)) & _U(1)).astype(np.int64)
+            at += ((bits[repetition][at] >> _U(step % 64)) & _U(1)).astype(np.int64)
         yield key
 
 
@@ -78,7 +80,8 @@ def _items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if b - a < LEAST_WORDS:
                 continue
             length = class_length(b - a)
-            keys = [int(k[0]) for k in walk_keys(_padded(words[a:b], length), np.zeros(1, np.int64), length)]
+            padded = _padded(words[a:b], length)
+            keys = [int(k[0]) for k in walk_keys(padded, walk_bits(padded), np.zeros(1, np.int64), length)]
             yield pa.record_batch({
                 "item": ids[k:k + 1], "item_words": pa.array([words[a:b].view(np.int64)], pa.list_(pa.int64())),
                 "length": pa.array([length], pa.int32()),
@@ -112,14 +115,15 @@ def _windows(batches: Iterable[pa.RecordBatch], lengths: list[int], tables) -> I
         end = bounds[1:].repeat(np.diff(bounds))
         text = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
         start = np.arange(len(words))
+        padded = _padded(words, max(lengths, default=0))
+        bits = walk_bits(padded)
         for length in lengths:
             longest = int(length * CLASS_STEP)
             foreign = int(MOST_EDITS * longest)
             stop = np.minimum(start + length, end)
             # A window cut by the end of its text lacks words, which are edits as well.
             open_ = np.flatnonzero(known[stop] - known[:-1] >= length - foreign)
-            padded = _padded(words, length)
-            for key in walk_keys(padded, open_, length):
+            for key in walk_keys(padded, bits, open_, length):
                 hits = np.flatnonzero(_in_table(known_keys, key))
                 if not len(hits):
                     continue
@@ -180,7 +184,10 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                                            bit_table(keyed.select(F.col("key").alias("value")))))
     windows = docs.select(F.col(id_col).cast("long"), "text").mapInArrow(
         partial(_windows, lengths=lengths, tables=tables), "doc long, key long, start long, first_word long, words array<long>")
-    pairs = windows.join(keyed, "key").dropDuplicates(["doc", "item", "start"])
+    # Every distinct word of the item that the window lacks is an edit at least.
+    lacking = F.size(F.array_except("item_words", "words"))
+    near = lacking <= F.floor(F.lit(most_edits) * F.size("item_words"))
+    pairs = windows.join(keyed, "key").where(near).dropDuplicates(["doc", "item", "start"])
     compared = pairs.select("doc", "item", "first_word", "words", "item_words").mapInArrow(
         _compare, "doc long, item long, edits int, end_word long, item_size int")
     best = F.min(F.struct("edits", "end_word", "item_size"))
