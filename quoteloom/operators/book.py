@@ -16,7 +16,6 @@ large share of all operations, so a key's operations are also cut into
 chunks of consecutive seq values. What an operation does to the levels
 never depends on their contents (only what it emits does), so a chunk's
 whole effect is a slot map: each level after the chunk is either a level
-from itertools import pairwise
 from before it or a value the chunk wrote. The fold runs in three steps:
 
 1. each chunk folds into its slot map, all chunks in parallel;
@@ -62,7 +61,7 @@ def new_side(depth: int = DEPTH) -> list[list[float]]:
 def order_violation(prices: list[float], side: int) -> str | None:
     """``not_monotonic`` or ``hole`` when a side is out of order, else None."""
     towards_worse = 1 if side == ASK else -1
-    if any(near and far and (far - near) * towards_worse < 0 for near, far in pairwise(prices)):
+    if any(near and far and (far - near) * towards_worse < 0 for near, far in zip(prices, prices[1:])):
         return "not_monotonic"
     n_filled = len(prices) - prices.count(0)
     return "hole" if any(prices[n_filled:]) else None  # n filled levels must be the first n
