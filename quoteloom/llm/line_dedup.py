@@ -45,7 +45,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", least_chars: int = L
     shared = keys.where(F.col("first") < F.col("last"))
     if least_documents > 2:
         shared = shared.where(F.col("n") >= least_documents)
-    drops = hashes.join(shared, ["h1", "h2"]).where(F.col(id_col) > F.col("first"))
+    # Stored apart from the rows it was counted from, so that a join partition of one very common line can be split.
+    drops = hashes.join(shared.checkpoint(), ["h1", "h2"]).where(F.col(id_col) > F.col("first"))
     return drops.groupBy(id_col).agg(F.collect_set("position").alias("dropped"))
 
 
