@@ -179,8 +179,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", threshold: float =
     empty = F.coalesce(F.col("text"), F.lit("")) == ""
     digest = F.when(empty, F.concat(F.lit("empty "), "node")).otherwise(F.md5("text"))
     hashed = rows.select("node", digest.alias("digest")).checkpoint()
-    first = hashed.groupBy("digest").agg(F.min("node").alias("first"))
-    copies = hashed.join(first, "digest").select("node", "first").checkpoint()
+    # Stored apart from the rows it was counted from, so that a join partition of one very common text can be split.
+    copied = (hashed.groupBy("digest").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1").drop("n").checkpoint())
+    copies = hashed.join(copied, "digest", "left").select(
+        "node", F.coalesce("first", "node").alias("first")).checkpoint()
     distinct = copies.where("node = first").select("node").distinct()
     bands = (rows.mapInArrow(partial(_band_keys, weights=weights), "node long, keys array<long>")
              .join(distinct, "node", "left_semi").dropDuplicates(["node"]).checkpoint())
