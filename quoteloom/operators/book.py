@@ -42,7 +42,7 @@ from pyspark.sql.types import (
 )
 
 from quoteloom.functions.refs import l2_event_ref
-from quoteloom.operators.fill import DEFAULT_BUCKET
+from quoteloom.operators.fill import DEFAULT_BUCKET, latest_before
 from quoteloom.operators.legacy import LEGACY_COMPONENT, LEGACY_EXCHANGE, LEGACY_SOURCE, feed_states, gate, with_codes
 
 DEPTH = 12
@@ -299,8 +299,6 @@ def replay(depth_ops: DataFrame, control: DataFrame, request_ids: DataFrame,
 
 # --- canonical L2 rows and the current book -------------------------------------------
 
-SIDE_NAMES = {ASK: "ask", BID: "bid"}
-
 
 def book_to_l2(changes: DataFrame, depth: int = DEPTH) -> DataFrame:
     """Legacy book changes as L2 category rows (levels 1..depth, sides ask/bid)."""
@@ -340,9 +338,25 @@ def book_latest(l2: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_r.{c}").alias(c) for c in cols]).where(F.col("price") != 0)
 
 
-DEPTH_RECORD_TYPES = {
-    "seq": LongType(), "req_id": IntegerType(), "trading_symbol": StringType(), "source_system": StringType(),
-    "side": IntegerType(), "position": IntegerType(), "price": DoubleType(), "size": DoubleType(),
-    "update_time": LongType(), "market_maker": StringType(), "is_smart_depth": BooleanType(),
-    "extraction_time": TimestampType(),
-}
+def trade_quotes(trades: DataFrame, changes: DataFrame, control: DataFrame) -> DataFrame:
+    """Trades with the prevailing best bid and ask.
+
+    A quote is missing when its side was empty or when the book feed was dropped after it:
+    a control row that is not VALID/ON stands for two empty sides.
+    """
+    empty = F.struct(F.lit(0.0).alias("price"), F.lit(0.0).alias("size"))
+    best = changes.where(F.col("position") == 0).select(
+        "trading_symbol", "seq", *[F.when(F.col("side") == side, F.struct("price", "size")).alias(name)
+                                   for name, side in (("ask", ASK), ("bid", BID))])
+    dropped = control.where((F.col("feed") == "l2") & ~((F.col("state") == "VALID") & (F.col("status") == "ON")))
+    dropped = dropped.select(F.col("symbol_code").alias("trading_symbol"), "seq", empty.alias("ask"), empty.alias("bid"))
+    quoted = latest_before(trades.select("trading_symbol", "seq", "ib_time", "price"), best.unionByName(dropped),
+                           ["trading_symbol"], "seq", ["ask", "bid"])
+
+    def known(side: str, field: str):
+        return F.when(F.col(f"asof_{side}.price") != 0, F.col(f"asof_{side}.{field}"))
+
+    return quoted.select(
+        "seq", "trading_symbol", "ib_time", "price", known("bid", "price").alias("bid"),
+        known("bid", "size").alias("bid_size"), known("ask", "price").alias("ask"), known("ask", "size").alias("ask_size"),
+    ).withColumn("effective_spread", 2 * F.abs(F.col("price") - (F.col("bid") + F.col("ask")) / 2))

@@ -59,3 +59,9 @@ def legacy_book_to_l2(spark: SparkSession, base: str) -> DataFrame:
 def book_latest(spark: SparkSession, base: str) -> DataFrame:
     """The current legacy order book: latest L2 row per level, cleared levels dropped."""
     return book.book_latest(legacy_book_to_l2(spark, base))
+
+
+def trade_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Each legacy trade with the best bid and ask before it and its effective spread."""
+    return book.trade_quotes(legacy_trade_feed(spark, base), legacy_book_feed(spark, base),
+                             read_table(spark, base, "feed_control"))

@@ -62,9 +62,7 @@ def tick_bars(spark: SparkSession, base: str) -> DataFrame:
 
 def minute_bars(spark: SparkSession, base: str) -> DataFrame:
     """Public one-minute bars from the deduplicated store."""
-    t = serving.dedup_events(store(spark, base))
-    one_second = bars.bars_from_ticks(t, 1)
-    return bars.public_bars(bars.rollup_bars(one_second, 60))
+    return bars.public_bars(bars.bars_from_ticks(serving.dedup_events(store(spark, base)), 60))
 
 
 def bars_rollup(spark: SparkSession, base: str) -> DataFrame:

@@ -104,6 +104,11 @@ DEPTH_RECORD = _s(
     ("extraction_time", T),
 )
 
+OPTION_QUOTES = _s(
+    ("seq", L), ("quote_time", T), ("underlying_code", S), ("expires_at", T), ("strike", D), ("option_type", S),
+    ("bid", D), ("ask", D),
+)
+
 RAW_TABLES = {
     "broker_frames": BROKER_FRAMES,
     "contract_listings": CONTRACT_LISTINGS,
@@ -116,4 +121,5 @@ RAW_TABLES = {
     "symbol_refs": SYMBOL_REFS,
     "release_refs": RELEASE_REFS,
     "macro_reports": MACRO_REPORTS,
+    "option_quotes": OPTION_QUOTES,
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,6 +56,16 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, or an empty one where nothing was written yet."""
+    try:
+        return read_partitioned(spark, path, schema)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def retention_split(rows: DataFrame, as_of: dt.datetime, keep: dt.timedelta, time_col: str = "tick_time"):
     """``(hot, expired)``: expired rows are older than ``as_of - keep``."""
     cut = F.lit(as_of - keep)

@@ -29,7 +29,7 @@ def _cell(v, digits: int):
         return _cell(float(v), digits)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_cell(x, digits) for x in v)
-    if hasattr(v, "year") and hasattr(v, "hour"):
+    if hasattr(v, "year"):
         return _cell(pd.Timestamp(v), digits)
     return v
 
