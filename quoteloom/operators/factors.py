@@ -45,6 +45,12 @@ def return_panel(returns: DataFrame) -> DataFrame:
     return kept.checkpoint()
 
 
+def observed(returns: DataFrame) -> DataFrame:
+    """Number of observed returns (``n_obs``) of every contract, those without any included."""
+    seen = F.col("ret").isNotNull() & ~F.isnan("ret")
+    return returns.groupBy(*KEYS).agg(F.count_if(seen).alias("n_obs"))
+
+
 def _unit_rms(f: DataFrame) -> DataFrame:
     rms = f.agg(F.sqrt(F.avg(F.col("f") * F.col("f")))).first()[0]
     if not rms:
@@ -52,14 +58,17 @@ def _unit_rms(f: DataFrame) -> DataFrame:
     return f.select("t", (F.col("f") / F.lit(rms)).alias("f"))
 
 
-def fixed_point_factor(panel: DataFrame, max_rounds: int = 30, tol: float = 1e-9) -> tuple[DataFrame, DataFrame, int]:
-    """``(factor, loadings, rounds)``: the leading factor ``f`` per minute ``t`` and the loadings ``b``.
+def fixed_point_factor(panel: DataFrame, max_rounds: int = 30, tol: float = 1e-9) -> tuple[DataFrame, DataFrame, int, float]:
+    """``(factor, loadings, rounds, step)``: the leading factor ``f`` per minute ``t`` and the loadings ``b``.
+
+    ``step`` is the largest change of the last round. It stays above ``tol`` where the rounds ended
+    before the factor settled, as happens when most minutes hold a return of one contract only.
 
     Starts from the cross-sectional mean return. The sign is fixed so that
     the loadings sum to a non-negative value.
     """
     f = _unit_rms(panel.groupBy("t").agg(F.avg("r").alias("f"))).checkpoint()
-    rounds = 0
+    rounds, step = 0, 0.0
     for rounds in range(1, max_rounds + 1):
         b = panel.join(f, "t").groupBy(*KEYS).agg(
             F.try_divide(F.sum(F.col("f") * F.col("r")), F.sum(F.col("f") * F.col("f"))).alias("b")
@@ -80,7 +89,7 @@ def fixed_point_factor(panel: DataFrame, max_rounds: int = 30, tol: float = 1e-9
     if (b.agg(F.sum("b")).first()[0] or 0.0) < 0:
         f = f.select("t", (-F.col("f")).alias("f"))
         b = b.select(*KEYS, (-F.col("b")).alias("b"))
-    return f, b.checkpoint(), rounds
+    return f, b.checkpoint(), rounds, step or 0.0
 
 
 def _least_squares_start(panel: DataFrame, f: DataFrame, huber_k: float) -> DataFrame:
@@ -144,16 +153,19 @@ def nonlinear_factor_model(returns: DataFrame, huber_k: float = 1.345, max_round
     ``contracts`` has per source and symbol: n_obs, factor_loading (fixed
     point), alpha_ls and beta_ls (least squares on the factor), alpha_robust
     and beta_robust (Newton-Raphson under the pseudo-Huber loss),
-    huber_delta, and the rounds and steps the solvers ran. ``factor`` has
-    the factor value per minute.
+    huber_delta, the rounds and steps the solvers ran, and the last change of
+    the factor (factor_step) and of the contract (last_step), which tell how
+    far each solver had settled. A contract with fewer than ``MIN_OBS``
+    returns has null fits. ``factor`` has the factor value per minute.
     """
     panel = return_panel(returns)
-    f, b, rounds = fixed_point_factor(panel, max_rounds)
+    f, b, rounds, factor_step = fixed_point_factor(panel, max_rounds)
     params, steps = newton_robust_loadings(panel, f, huber_k, max_steps)
-    out = params.join(b.withColumnRenamed("b", "factor_loading"), KEYS, "left").select(
+    fits = params.drop("n_obs").join(b.withColumnRenamed("b", "factor_loading"), KEYS, "left")
+    out = observed(returns).join(fits, KEYS, "left").select(
         *KEYS, "n_obs", "factor_loading", F.col("a_ls").alias("alpha_ls"), F.col("b_ls").alias("beta_ls"),
         F.col("a").alias("alpha_robust"), F.col("b").alias("beta_robust"), "huber_delta",
-        F.lit(rounds).alias("factor_rounds"), F.lit(steps).alias("newton_steps"),
+        F.lit(rounds).alias("factor_rounds"), F.lit(float(factor_step)).alias("factor_step"), F.lit(steps).alias("newton_steps"),
         F.col("step").alias("last_step"),
     )
     return out, f.select(F.timestamp_micros("t").alias("bar_start_time"), F.col("f").alias("factor"))

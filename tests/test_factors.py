@@ -86,8 +86,8 @@ def returns(spark):
 def test_fixed_point_and_newton_match_numpy(spark, returns):
     rounds, steps = 12, 6
     panel = factors.return_panel(returns)
-    f, b, ran = factors.fixed_point_factor(panel, max_rounds=rounds, tol=0.0)
-    assert ran == rounds
+    f, b, ran, step = factors.fixed_point_factor(panel, max_rounds=rounds, tol=0.0)
+    assert ran == rounds and step > 0
     params, ran_steps = factors.newton_robust_loadings(panel, f, max_steps=steps, tol=0.0)
     assert ran_steps == steps
     want_f, want = numpy_model(returns_rows(), rounds, steps)
@@ -109,7 +109,8 @@ def test_fixed_point_and_newton_match_numpy(spark, returns):
 def test_robust_loading_resists_a_jump(spark, returns):
     out, factor = factors.nonlinear_factor_model(returns)
     rows = {r["symbol_code"]: r for r in out.collect()}
-    assert "HOG30" not in rows
+    short = rows.pop("HOG30")
+    assert short["n_obs"] == 2 and short["beta_ls"] is None and short["factor_loading"] is None
     assert factor.where(F.col("factor").isNull()).count() == 0
     # The negatively loaded contract keeps its sign against the others.
     assert rows["NGG30"]["beta_robust"] < 0 < rows["CLG30"]["beta_robust"]
