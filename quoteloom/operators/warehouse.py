@@ -1,10 +1,9 @@
 """Star-schema warehouse: dimensions, facts and the five-minute candle mart.
 
 Dimensions are small next to the facts (instruments, sources, releases,
-dates, intervals). Reference-table lookups are broadcast behind a row-count
-check; dimensions aggregated from the facts' own inputs are joined plainly,
-so adaptive execution broadcasts them from their runtime size, and falls
-back to a shuffle join when a dimension outgrows the threshold. Surrogate keys number the
+dates, intervals), so they are broadcast behind a row-count check and facts
+are not shuffled on a handful of source names. Give stored dimensions to the
+facts: the check counts their rows. Surrogate keys number the
 members in code-point order of their natural keys; they are stable only
 under a full rebuild, which is how the warehouse is loaded.
 """
@@ -98,8 +97,8 @@ def dim_interval(spark: SparkSession, intervals=INTERVALS) -> DataFrame:
 
 def _keys(df: DataFrame, instruments: DataFrame, sources: DataFrame) -> DataFrame:
     ins = instruments.select("source_system_name", "symbol_code", "instrument_key")
-    src = sources
-    return df.join(ins, ["source_system_name", "symbol_code"]).join(src, "source_system_name")
+    return (df.join(small_side(ins), ["source_system_name", "symbol_code"])
+            .join(small_side(sources), "source_system_name"))
 
 
 def fact_derivatives_tick(ticks: DataFrame, instruments: DataFrame, sources: DataFrame) -> DataFrame:

@@ -58,10 +58,10 @@ def _l2_once(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _dims(spark: SparkSession, base: str, ticks: DataFrame, l2: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Instrument and source dimensions over inputs built once by the caller and shared with its fact."""
+    """Stored instrument and source dimensions over inputs built once by the caller and shared with its fact."""
     instruments = warehouse.dim_instrument(ticks, l2, symbol_current(spark, base))
     sources = warehouse.dim_source_system(read_table(spark, base, "tick_store"), macro_release_load(spark, base), l2)
-    return instruments, sources
+    return instruments.checkpoint(), sources.checkpoint()
 
 
 def dim_instrument(spark: SparkSession, base: str) -> DataFrame:
