@@ -2,11 +2,14 @@
 
 Emails, network addresses, card numbers and phone numbers are found by
 pattern and checked. They are the seeds. Every other identifier-like run (six
-or more letters and digits, a digit among them) is a candidate. A lexical
-pattern is the shape of a value together with the word before it. Patterns
-and values form a graph: a pattern is trusted as far as its values are, a
-value as far as its patterns are, and seeds are trusted fully. After some
-rounds, candidates in trusted patterns are reported too, as kind ``id``.
+or more letters and digits, a digit among them) is a candidate. Lexical
+patterns are the words around a value, whatever the value looks like (two
+before it, two after it, or one on each side), and the word before it together
+with its shape. So an account number that stands where emails and phone numbers
+stand shares their patterns. Patterns and values form a graph: a pattern is
+trusted as far as its values are, a value as far as its patterns are, and
+seeds are trusted fully. After some rounds, candidates in trusted patterns are
+reported too, as kind ``id``.
 
 Positions count code points, ends are exclusive. Null and empty texts hold
 nothing. Repeated rows of one id share their spans. Rows with candidates only
@@ -50,7 +53,7 @@ def is_valid(kind: Column, value: Column) -> Column:
 
 
 def mentions(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Every match of every pattern: document, kind, start, end, value, the word before it and validity.
+    """Every match of every pattern: document, kind, start, end, value, its lexical patterns and validity.
 
     The text between matches gives positions; each match adds its own length and the gap before it.
     """
@@ -60,17 +63,19 @@ def mentions(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     rows = (docs.select(id_col, text.alias("text")).where(text.rlike("[0-9@]"))
             .withColumn("_row", F.monotonically_increasing_id())
             .withColumn("found", F.explode(F.array(*found))).where(F.size("found.values") > 0))
-    gaps = F.split("text", F.col("found.pattern"), -1)
-    pieces = rows.select(id_col, "_row", "found.kind", F.posexplode(
-        F.arrays_zip(gaps.alias("gap"), F.col("found.values").alias("value"))).alias("nth", "piece")
+    rows = rows.withColumn("gaps", F.split("text", F.col("found.pattern"), -1))
+    following = F.transform(F.slice("gaps", 2, F.size("found.values")), lambda gap: F.left(gap, F.lit(CONTEXT_CHARS)))
+    pieces = rows.select(id_col, "_row", "found.kind", F.posexplode(F.arrays_zip(
+        F.col("gaps").alias("gap"), F.col("found.values").alias("value"), following.alias("after"))).alias("nth", "piece")
     ).where(F.col("piece.value").isNotNull())
-    context = F.lower(F.regexp_extract(F.right("piece.gap", F.lit(CONTEXT_CHARS)), r"(\p{L}+[^\p{L}\p{N}]*)$", 1))
-    cut = pieces.select(id_col, "_row", "kind", "nth", F.col("piece.value").alias("value"), context.alias("context"),
+    patterns = lexical_patterns(
+        F.col("piece.value"), F.right("piece.gap", F.lit(CONTEXT_CHARS)), F.col("piece.after"))
+    cut = pieces.select(id_col, "_row", "kind", "nth", F.col("piece.value").alias("value"), patterns.alias("patterns"),
                         F.length("piece.gap").alias("gap"), F.length("piece.value").alias("length"))
     so_far = Window.partitionBy("_row", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.col("length")).over(so_far)
     return (cut.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
-            .select(id_col, "kind", "start", "end", "value", "context", is_valid(F.col("kind"), F.col("value"))
+            .select(id_col, "kind", "start", "end", "value", "patterns", is_valid(F.col("kind"), F.col("value"))
                     .alias("valid")).distinct())
 
 
@@ -87,10 +92,22 @@ def free_candidates(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return rows.withColumn("free", free).where(~F.col("base") & F.col("free")).drop("base", "free")
 
 
-def lexical_pattern(value: Column, context: Column) -> Column:
-    """The shape of a value (digits, letters and signs, with the length of short runs) after a word."""
+def lexical_patterns(value: Column, before: Column, after: Column) -> Column:
+    """The patterns of a value between two pieces of text. The sign in front tells the views apart."""
+    def words(text, pattern):
+        return F.regexp_replace(F.lower(F.regexp_extract(text, pattern, 1)), r"[^\p{L}]+", " ")
+
+    two_before = words(before, r"((?:\p{L}+[^\p{L}\p{N}]+)?\p{L}+)[^\p{L}\p{N}]*$")
+    two_after = words(after, r"^[^\p{L}\p{N}]*(\p{L}+(?:[^\p{L}\p{N}]+\p{L}+)?)")
+    one_before, one_after = F.substring_index(two_before, " ", -1), F.substring_index(two_after, " ", 1)
+    context = F.lower(F.regexp_extract(before, r"(\p{L}+[^\p{L}\p{N}]*)$", 1))
+    # Digits, letters and signs, with the length of short runs of digits.
     shape = reduce(lambda v, r: F.regexp_replace(v, *r), [("[0-9]", "9"), (r"\p{L}+", "a")], value)
-    return F.concat_ws(" ", context, shape)
+    views = (F.when(context != "", F.concat(F.lit("="), context, F.lit(" "), shape)),
+             F.when(two_before != "", F.concat(F.lit("<"), two_before)),
+             F.when(two_after != "", F.concat(F.lit(">"), two_after)),
+             F.when((one_before != "") & (one_after != ""), F.concat(F.lit("|"), one_before, F.lit(" _ "), one_after)))
+    return F.filter(F.array(*views), lambda x: x.isNotNull())
 
 
 def trusted_patterns(seeds: DataFrame, candidates: DataFrame, rounds: int = ROUNDS,
@@ -107,7 +124,9 @@ def trusted_patterns(seeds: DataFrame, candidates: DataFrame, rounds: int = ROUN
         if left:
             scored = edges.join(patterns, "pattern")
             doubt = F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-6))))
-            values = scored.groupBy("value").agg((1 - F.exp(doubt)).alias("value_trust"))
+            # The views of one mention say the same thing, so only patterns of one view add up.
+            views = scored.groupBy("value", F.left("pattern", F.lit(1)).alias("view")).agg(doubt.alias("doubt"))
+            values = views.groupBy("value").agg((1 - F.exp(F.min("doubt"))).alias("value_trust"))
             edges = edges.join(values, "value").withColumn(
                 "trust", F.greatest("seed", F.when(F.col("value_trust") >= least_confidence, F.col("value_trust"))
                                     .otherwise(0.0))).drop("value_trust")
@@ -116,11 +135,10 @@ def trusted_patterns(seeds: DataFrame, candidates: DataFrame, rounds: int = ROUN
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """All spans: document, kind, start, end and value; base kinds and discovered ``id`` spans."""
-    found = mentions(docs, id_col).checkpoint().withColumn(
-        "pattern", lexical_pattern(F.col("value"), F.col("context")))
+    found = mentions(docs, id_col).checkpoint()
     base = found.where(F.col("valid") & (F.col("kind") != "id"))
-    candidates = free_candidates(found, id_col).where(F.col("context") != "")
-    trusted = trusted_patterns(base.where(F.col("context") != ""), candidates, **options)
-    discovered = candidates.join(trusted.select("pattern"), "pattern", "left_semi")
     columns = [id_col, "kind", "start", "end", "value"]
-    return base.select(*columns).unionByName(discovered.select(*columns))
+    candidates = free_candidates(found, id_col).select(*columns, F.explode("patterns").alias("pattern")).checkpoint()
+    trusted = trusted_patterns(base.select("value", F.explode("patterns").alias("pattern")), candidates, **options)
+    discovered = candidates.join(trusted.select("pattern"), "pattern", "left_semi").select(*columns).distinct()
+    return base.select(*columns).unionByName(discovered)

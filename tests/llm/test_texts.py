@@ -55,6 +55,16 @@ def test_personal_data_and_discovered_identifiers(documents):
     assert personal_data.personal_data(docs.limit(0)).count() == 0
 
 
+def test_identifiers_of_another_shape_are_found_by_their_context(documents):
+    # All made up: emails, addresses and phone numbers are the seeds, passport and account numbers are not known before.
+    seeds = [x for i in range(10) for x in (f"user{i}@mail.example", f"10.0.7.{i}", f"+1 499 555 65{i:02}")]
+    unseen = ["K8812045X", "acct_77120934"]
+    docs = documents(*(f"please reach me at {v} before noon" for v in seeds + unseen),
+                     *(f"you can write to {v}" for v in seeds), "you can write to 99-1207-AB", "built with release2024 of it")
+    found = {(r["doc_id"], r["value"]) for r in personal_data.personal_data(docs).where("kind = 'id'").collect()}
+    assert found == {(30, unseen[0]), (31, unseen[1]), (62, "99-1207-AB")}
+
+
 def test_long_runs_do_not_stop_a_task(documents):
     docs = documents("1" * 200_000, "a" * 200_000 + "@", "1 " * 100_000, "+1" + " " * 100_000, "1." * 50_000)
     assert personal_data.personal_data(docs).where("kind in ('email', 'card', 'phone')").count() == 0
