@@ -8,9 +8,11 @@ samples form bands. Texts that share a band are compared with the most central
 text of that band (the one whose bands are the fullest), which in a family of
 copies is the one with the fewest changes; so a family of n texts needs n
 comparisons and not n squared. Where a band holds texts that are still apart,
-they are compared again within each pair of shared bands. Compared pairs are
-verified by exact weighted Jaccard similarity; classes are the connected
-components of the links.
+they are compared again within each pair of shared bands. Where texts are apart
+even then, as pages of one template are, all links among them are found by an exact join:
+two texts that reach the threshold share one of their rarest shingles.
+Compared pairs are verified by exact weighted Jaccard similarity; classes are
+the connected components of the links.
 
 The frequency factor runs from 1 (a shingle of every document) to 1.25 (one in
 a thousand or fewer), so that members of a large family, whose shingles are
@@ -39,6 +41,8 @@ BANDS, ROWS = 10, 3
 # Document frequencies are counted per hashed feature: a table of fixed size for any corpus.
 FEATURE_BITS = 18
 MOST_FREQUENCY_WEIGHT = 1.25
+# Shingles are ordered by how frequent their hashed value is; sharing a value costs time, never a link.
+ORDER_BITS = 20
 _U = np.uint64
 
 
@@ -165,6 +169,68 @@ def central_pairs(rows: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
+def _count_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << ORDER_BITS, np.int64)
+    for batch in batches:
+        for packed in batch["shingles"].to_pylist():
+            np.add.at(counts, np.frombuffer(packed, np.uint32) & ((1 << ORDER_BITS) - 1), 1)
+    seen = np.flatnonzero(counts)
+    yield pa.record_batch({"slot": pa.array(seen, pa.int32()), "n": pa.array(counts[seen])})
+
+
+def _rarest(batches: Iterable[pa.RecordBatch], counts, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each text, as many as a link needs; ``few`` marks those needed for links to larger texts.
+
+    Similar texts x and y, x not larger, share at least t / (1 + t) * (x + y) of their weight. That is 2t / (1 + t)
+    of x and t of y at least, so what is left without the rarest shingles must be less than this on both sides.
+    """
+    slack = 1 - 1e-4  # for rounded sums
+    for batch in batches:
+        found = []
+        for k, (packed, weights) in enumerate(zip(batch["shingles"].to_pylist(), batch["weights"].to_pylist())):
+            shingle, weight = np.frombuffer(packed, np.uint32), np.frombuffer(weights, np.float32).astype(np.float64)
+            order = np.lexsort((shingle, counts.value[shingle & ((1 << ORDER_BITS) - 1)]))
+            total = weight.sum()
+            left = total - np.r_[0, np.cumsum(weight[order])[:-1]]  # with the shingle itself
+            taken = left >= slack * threshold * total
+            few = left[taken] >= slack * 2 * threshold / (1 + threshold) * total
+            found.append((np.full(taken.sum(), k), shingle[order][taken].astype(np.int64), few, np.full(taken.sum(), total)))
+        if found:
+            text, shingle, few, total = map(np.concatenate, zip(*found))
+            yield pa.record_batch({"node": batch["node"].take(pa.array(text)), "shingle": pa.array(shingle),
+                                   "few": pa.array(few), "total": pa.array(total)})
+
+
+def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of every text in ``sets``: ``node``, ``shingle``, ``few`` and the text's ``total`` weight."""
+    rows = sets.mapInArrow(_count_shingles, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << ORDER_BITS, np.int64)
+    counts[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+    return sets.mapInArrow(partial(_rarest, counts=shared, threshold=threshold),
+                           "node long, shingle long, few boolean, total double").checkpoint()
+
+
+def pairs_apart(rare: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of different components in ``rare`` (with ``component``) that can reach the threshold.
+
+    In each shingle's group, the largest component is never paired with itself, so a large family costs
+    no more than its size times the number of texts outside it.
+    """
+    sizes = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.max("few").alias("few"))
+    largest = sizes.groupBy("shingle").agg(
+        F.max(F.struct("n", "component")).getField("component").alias("largest"), F.count(F.lit(1)).alias("components"),
+        F.max("few").alias("any_few")).where("components > 1 and any_few").select("shingle", "largest")
+    rare = rare.join(largest, "shingle").withColumn("outside", F.col("component") != F.col("largest")).drop(
+        "largest").checkpoint()
+    small, large = rare.where("few").alias("x"), rare.alias("y")
+    alike = F.expr("x.shingle = y.shingle and x.component <> y.component and x.total <= y.total * 1.0001") & (
+        F.col("x.total") >= threshold * 0.9999 * F.col("y.total"))
+    pairs = small.where("outside").join(large, alike).select("x.node", F.col("y.node").alias("other")).unionByName(
+        small.where("not outside").join(large.where("outside"), alike).select("x.node", F.col("y.node").alias("other")))
+    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
 def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose weighted Jaccard similarity reaches the threshold."""
     other = sets.toDF("b", "shingles_b", "weights_b")
@@ -172,6 +238,15 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.mapInArrow(partial(_verify, threshold=threshold), "a long, b long")
 
 
+def still_apart(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all texts in bands (``key``, ``node``) whose texts are not yet all linked."""
+    named = shared.join(components(links), "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    apart = named.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
+        "least < most")
+    return named.join(apart, "key", "left_semi").select("node", "component").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: ``id_col`` and ``class_id``, the smallest id of its class."""
     rows = docs.select(F.col(id_col).cast("long").alias("node"), "text")
@@ -197,16 +272,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", threshold: float =
     pairs = central_pairs(shared).checkpoint()
     links = verified(pairs, sets, threshold).checkpoint()
 
-    named = shared.join(components(links), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    apart = named.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
-        "least < most")
-    again = bands.join(named.join(apart, "key", "left_semi").select("node").distinct(), "node", "left_semi")
+    again = bands.join(still_apart(shared, links).select("node"), "node", "left_semi")
     two = F.explode(F.flatten(F.transform("keys", lambda x, i: F.transform(
         F.slice("keys", i + 2, F.lit(BANDS)), lambda y: F.xxhash64(x, y)))))
     more = central_pairs(again.select("node", two.alias("key")).checkpoint()).join(pairs, ["a", "b"], "left_anti")
     links = links.unionByName(verified(more, sets, threshold)).checkpoint()
 
+    left = still_apart(shared, links).checkpoint()
+    rare = rare_shingles(sets.join(left, "node", "left_semi"), threshold)
+    # One text of each component for each shingle links most large families, which then need no comparison of all.
+    one = F.max(F.struct("few", F.xxhash64("node", "shingle"), "node", "total")).alias("one")
+    some = rare.join(left, "node").groupBy("shingle", "component").agg(one).select(
+        "shingle", "component", "one.few", "one.node", "one.total").checkpoint()
+    links = links.unionByName(verified(pairs_apart(some, threshold), sets, threshold)).checkpoint()
+    rest = pairs_apart(rare.join(still_apart(shared, links), "node").checkpoint(), threshold)
+    links = links.unionByName(verified(rest.join(pairs, ["a", "b"], "left_anti"), sets, threshold)).checkpoint()
+
     classes = components(links).select(F.col("node").alias("first"), "component")
     return copies.join(classes, "first", "left").select(
         F.col("node").alias(id_col), F.coalesce("component", "first").alias("class_id"))

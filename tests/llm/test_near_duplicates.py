@@ -30,6 +30,15 @@ def test_large_family_is_one_class(documents, prose):
     assert classes.count(0) == 300 and len(set(classes)) == 41
 
 
+def test_links_within_a_family_of_templated_pages_are_found(documents, prose):
+    # Pages share a template and are just too different; each of the last 20 has half of its own part from an earlier page.
+    template, n = prose(9, 172), 300
+    pages = [f"{template} {prose(1000 + i, 14)} {prose(2000 + i, 14)}" for i in range(n)]
+    pages += [f"{template} {prose(1000 + i, 14)} {prose(3000 + i, 14)}" for i in range(20)]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates(documents(*pages)).collect()}
+    assert found == {i: i % n for i in range(n + 20)}
+
+
 def test_empty_table(documents, spark):
     assert near_duplicates(documents("x").limit(0)).count() == 0
 
