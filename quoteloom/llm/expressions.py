@@ -21,6 +21,12 @@ def whole_text(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
+def document_key(id_col: str = "doc_id", text: str = "text") -> Column:
+    """The id of a document; without one, a number from its text, above the usual ids."""
+    by_text = F.shiftrightunsigned(F.xxhash64(text), 1).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col(id_col).cast("long"), by_text)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text. Splitting at one plain character is much faster than at a pattern."""
     for white in "\t\n\x0b\x0c\r":

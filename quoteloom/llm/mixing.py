@@ -115,7 +115,8 @@ def training_order(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id") ->
     """The documents as the mix uses them, range-sorted by training position.
 
     A document that is taken twice comes twice, whole; one that is not taken is left out.
+    Repeated rows of an id each have uses of their own in the plan, so their text is joined once.
     """
     uses = plan.select(id_col, F.explode("uses.position").alias("_position"))
-    return (docs.join(uses, id_col).repartitionByRange("_position", id_col)
+    return (docs.dropDuplicates([id_col]).join(uses, id_col).repartitionByRange("_position", id_col)
             .sortWithinPartitions("_position", id_col).select(*docs.columns))

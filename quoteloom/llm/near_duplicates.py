@@ -294,6 +294,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", threshold: float =
 
 
 def one_per_class(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The document with the smallest id of each class."""
+    """The document with the smallest id of each class, once."""
     kept = classes.where(F.col(id_col) == F.col("class_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
