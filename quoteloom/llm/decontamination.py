@@ -15,12 +15,14 @@ benchmark; others cannot be within the distance. Both lookups behind this
 to every task; what they let through is joined with the items exactly.
 
 Words are compared without case and ASCII punctuation. Null and empty texts
-hold no passage, and items of fewer than ``LEAST_WORDS`` words are too short to
-tell. Repeated rows give one result.
+hold no passage. Items of fewer than ``LEAST_WORDS`` words are too short for a
+walk; they are found word for word, by one hash of all their words. Repeated
+rows give one result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -33,7 +35,11 @@ from quoteloom.llm.word_hashes import mix, word_pieces
 
 LEAST_WORDS = 8
 MOST_EDITS = 0.2
-REPETITIONS, SAMPLES = 8, 4
+SAMPLES = 4
+# The share of passages with MOST_EDITS to find. One more repetition finds at least the given share of what
+# the others missed, measured on random items of up to 59 words; shorter items are found more often.
+TARGET_RECALL, REPETITION_RECALL = 0.9, 0.08
+REPETITIONS = math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - REPETITION_RECALL))
 # Each length class reaches to half as much again.
 CLASS_STEP = 1.5
 TABLE_BITS = 24
@@ -41,7 +47,12 @@ _U = np.uint64
 
 
 def class_length(n_words: int) -> int:
-    """The window length for items of ``n_words`` words: the largest class length that is not longer."""
+    """The window length for items of ``n_words`` words: the largest class length that is not longer.
+
+    Items too short for a walk have a class for each length.
+    """
+    if n_words < LEAST_WORDS:
+        return n_words
     length = LEAST_WORDS
     while int(length * CLASS_STEP) <= n_words:
         length = int(length * CLASS_STEP)
@@ -57,8 +68,14 @@ def walk_keys(words: np.ndarray, bits: list[np.ndarray], starts: np.ndarray, len
     """For each repetition, the key of the walk that begins at each start.
 
     The walk moves on at every other step on average, so that it stays within
-    about ``length`` words. ``words`` must be padded by two lengths.
+    about ``length`` words. ``words`` must be padded by two lengths. Short windows have one key, of all their words.
     """
+    if length < LEAST_WORDS:
+        key = np.full(len(starts), length * REPETITIONS, _U)
+        for k in range(length):
+            key = mix(key * _U(31) + words[starts + k])
+        yield key
+        return
     steps = int(1.6 * length)
     for repetition in range(REPETITIONS):
         chosen = set(np.random.default_rng([length, repetition]).choice(steps, SAMPLES, replace=False).tolist())
@@ -77,7 +94,7 @@ def _padded(words: np.ndarray, length: int) -> np.ndarray:
 def _items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, words, bounds in word_pieces(batches):
         for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
-            if b - a < LEAST_WORDS:
+            if a == b:
                 continue
             length = class_length(b - a)
             padded = _padded(words[a:b], length)
@@ -118,8 +135,8 @@ def _windows(batches: Iterable[pa.RecordBatch], lengths: list[int], tables) -> I
         padded = _padded(words, max(lengths, default=0))
         bits = walk_bits(padded)
         for length in lengths:
-            longest = int(length * CLASS_STEP)
-            foreign = int(MOST_EDITS * longest)
+            longest = int(length * CLASS_STEP) if length >= LEAST_WORDS else length
+            foreign = int(MOST_EDITS * longest) if length >= LEAST_WORDS else 0
             stop = np.minimum(start + length, end)
             # A window cut by the end of its text lacks words, which are edits as well.
             open_ = np.flatnonzero(known[stop] - known[:-1] >= length - foreign)

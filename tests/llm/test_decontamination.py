@@ -18,6 +18,23 @@ def test_changed_passages_are_found(documents, prose, spark):
     assert leaked_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_items_are_found_word_for_word(documents, prose, spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "name the seven seas of old maps")], "item_id long, text string")
+    docs = documents(f"{prose(1)} who wrote hamlet {prose(2)}", "who wrote", "Name the seven seas of old maps", "who hamlet wrote")
+    found = {(r["doc_id"], r["item_id"], r["edits"]) for r in leaked_passages(docs, benchmark).collect()}
+    assert found == {(0, 1, 0), (2, 2, 0)}
+
+
+def test_passages_at_the_limit_of_edits_reach_the_target_recall(documents, prose, spark):
+    items = [prose(1000 + i, 55).split() for i in range(200)]
+    rng, changed = random.Random(3), []
+    for words in items:
+        places = set(rng.sample(range(55), 11))
+        changed.append(" ".join("changed" if i in places else w for i, w in enumerate(words)))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    assert leaked_passages(documents(*changed), benchmark).where("doc_id = item_id").count() >= 0.9 * len(items)
+
+
 def test_edits_inside_equals_the_full_table():
     rng = random.Random(4)
     for _ in range(300):
