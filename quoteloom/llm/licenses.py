@@ -1,13 +1,15 @@
-"""Finding licence notices: exact phrases, and lines that contain most words of a known notice.
+"""Finding licence notices: exact phrases, and blocks that contain most words of a known notice.
 
-The second part is a set-similarity join between lines and notices. Words are
-ordered by how many documents hold them, rarest first. A line that contains the
+The second part is a set-similarity join between blocks and notices. Notices are
+often wrapped, so a block is a line with as many of the words after it as the
+longest notice has. Words are
+ordered by how many documents hold them, rarest first. A block that contains the
 required share of a notice's words must share one of the notice's rarest
 words, hold enough of its words at all, and have enough of them left after
-the first shared one. These filters leave few lines, and lose none; the
+the first shared one. These filters leave few blocks, and lose none; the
 overlap of the rest is counted exactly.
 
-Null and empty texts have no words. Words are counted once per line. Repeated
+Null and empty texts have no words. Words are counted once per block. Repeated
 rows of one id share their labels.
 """
 
@@ -36,6 +38,11 @@ NOTICES: tuple[tuple[str, str], ...] = (
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
+    ("gpl", "you should have received a copy of the gnu general public license along with this program"),
+    ("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+            "products derived from this software without specific prior written permission"),
 )
 LEAST_CONTAINMENT = 0.8
 
@@ -71,10 +78,11 @@ def all_of(conditions: Sequence[Column]) -> Column:
 
 def notice_lines(docs: DataFrame, id_col: str = "doc_id", notices: Sequence[tuple[str, str]] = NOTICES,
                  least: float = LEAST_CONTAINMENT) -> DataFrame:
-    """Lines that contain at least the share ``least`` of a notice's distinct words.
+    """Blocks that contain at least the share ``least`` of a notice's distinct words.
 
-    Columns: ``id_col``, ``line`` (number from 0), ``label`` and ``containment``.
+    Columns: ``id_col``, ``line`` (number from 0, where the block starts), ``label`` and ``containment``.
     """
+    longest = max(len(text.split(" ")) for _, text in notices)
     sets = [(label, sorted(set(text.split(" ")))) for label, text in notices]
     vocabulary = sorted({w for _, s in sets for w in s})
     fewest = min(math.ceil(least * len(s)) for _, s in sets)
@@ -83,6 +91,12 @@ def notice_lines(docs: DataFrame, id_col: str = "doc_id", notices: Sequence[tupl
         """The distinct notice words of a text, in the given order."""
         return F.array_intersect(F.array(*map(F.lit, order)), F.split(F.lower(text), BETWEEN))
 
+    def blocks_of(lines: Column) -> Column:
+        """The words of each line and the ``longest`` words after it."""
+        words = F.transform(lines, lambda x: F.array_remove(F.split(F.lower(x), BETWEEN), ""))
+        return let(words, lambda w: let(F.transform(w, lambda x: F.slice(x, 1, longest)), lambda heads: F.transform(
+            w, lambda x, i: F.concat(x, F.slice(F.flatten(F.slice(heads, i + 2, F.lit(longest))), 1, longest)))))
+
     counts = docs.select(F.explode(known_words(whole_text(), vocabulary)).alias("word")).groupBy("word").count()
     # As many numbers as the notices have words.
     frequency = {r["word"]: r["count"] for r in counts.collect()}
@@ -96,8 +110,9 @@ def notice_lines(docs: DataFrame, id_col: str = "doc_id", notices: Sequence[tupl
     index = docs.sparkSession.createDataFrame(
         index, "word string, at int, label string, notice array<string>, needed int")
     lines = (docs.where(F.arrays_overlap(F.split(F.lower(whole_text()), BETWEEN), rare))
-             .select(id_col, F.posexplode(F.split(whole_text(), "\n")).alias("line", "text")))
-    blocks = lines.select(id_col, "line", known_words(F.col("text"), order).alias("words")).where(
+             .select(id_col, F.posexplode(blocks_of(F.split(whole_text(), "\n"))).alias("line", "block")))
+    in_order = F.array_intersect(F.array(*map(F.lit, order)), "block")
+    blocks = lines.select(id_col, "line", in_order.alias("words")).where(
         F.size("words") >= fewest)
     starts = blocks.select("*", F.posexplode("words").alias("line_at", "word"))
     left = F.least(F.size("notice") - F.col("at"), F.size("words") - F.col("line_at"))
@@ -111,7 +126,7 @@ def notice_lines(docs: DataFrame, id_col: str = "doc_id", notices: Sequence[tupl
 def scan(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """One row per document: words, phrase places, labels of phrases and of notices, and a score.
 
-    The score is 1 where a phrase occurs, else the greatest share of a notice that a line contains.
+    The score is 1 where a phrase occurs, else the greatest share of a notice that a block contains.
     """
     text = whole_text()
     by_notice = notice_lines(docs, id_col, **options).groupBy(id_col).agg(

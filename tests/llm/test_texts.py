@@ -30,6 +30,16 @@ def test_licence_phrases_and_notices(documents):
     assert found[1]["base_labels"] == [] and found[3]["n_words"] == 0
 
 
+def test_wrapped_notices_are_found(documents):
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:")
+    mpl = ("# This Source Code Form is subject to the terms of the Mozilla Public\n"
+           "# License, v. 2.0. If a copy of the MPL was not distributed with this\n# file, You can obtain one at")
+    narrow = "\n".join(bsd.split())
+    found = by_id(licenses.scan(documents(f"text\n{bsd}", mpl, narrow, "source and binary forms\nare permitted")))
+    assert [found[i]["labels"] for i in range(4)] == [["bsd"], ["mpl"], ["bsd"], []]
+
+
 def test_quality_rules(documents, prose, spark):
     good = [prose(i, 80) for i in range(30)]
     junk = ["*** ".join(prose(100 + i, 80).split()) for i in range(5)]
