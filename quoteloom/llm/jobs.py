@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.llm import (chat_format, decontamination, licenses, line_dedup, mixing, near_duplicates, personal_data,
-                           quality_classifier, quality_rules, sharding)
+                           quality_classifier, quality_rules, sharding, token_pieces)
 from quoteloom.sources.tables import table_path
 
 N_SHARDS = 40
@@ -110,3 +112,16 @@ def chat_digests(records: DataFrame) -> DataFrame:
         "conv_id", F.size(turns).cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def token_digests(spark: SparkSession, base: str, model_file: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to.
+
+    The model is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names, unless given.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = documents(spark, base).select("doc_id", token_pieces.encode("text", model_file).alias("ids"))
+    return ids.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(token_pieces.decode("ids", model_file), 256).alias("decoded_sha256"))
