@@ -66,7 +66,8 @@ class Pieces:
             known = part < len(ids)
             part, whole = part[known], self.wholes[known]
             self.one_by_one[part[self.rank[whole] <= self.rank[part]]] = True
-        self.words: dict[str, list[int]] = {}
+        # Ids of words seen before, as the bytes of 4-byte numbers.
+        self.words: dict[str, bytes] = {}
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair of symbols makes; -1 where there is none."""
@@ -94,7 +95,7 @@ class Pieces:
         symbol[np.repeat(spelt, lengths)] = self.bytes[np.frombuffer(written, np.uint8)]
         return symbol, word
 
-    def merge_words(self, words: list[str]) -> list[list[int]]:
+    def merge_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word, all merged side by side in rounds."""
         symbol = self.symbols("".join(words))
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
@@ -131,11 +132,11 @@ class Pieces:
         word, symbol = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(word, kind="stable")
         symbol, word = self.ids(symbol[order], word[order])
-        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
-        ids = symbol.tolist()
+        ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
+        ids = symbol.astype(np.int32).tobytes()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    def merge_long(self, word: str) -> list[int]:
+    def merge_long(self, word: str) -> bytes:
         """Ids of one long word, merged in the order of a priority queue."""
         symbol = self.symbols(word).tolist()
         after, before = list(range(1, len(symbol) + 1)), list(range(-1, len(symbol) - 1))
@@ -161,11 +162,11 @@ class Pieces:
             look(before[i], i)
             look(i, after[i])
         left = np.array(symbol)[np.frombuffer(gone, np.uint8) == 0]
-        return self.ids(left, left)[0].tolist()
+        return self.ids(left, left)[0].astype(np.int32).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
         """Ids of each text, with the end id."""
-        end = self.library.eos_id()
+        end = np.int32(self.library.eos_id()).tobytes()
         if len(self.words) > MOST_KNOWN:
             self.words.clear()
         split = [WORDS.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
@@ -175,7 +176,9 @@ class Pieces:
         self.words |= zip(short, self.merge_words(marked) if short else ())
         long = {w: self.merge_long(w.replace(" ", SPACE)) for w in new if len(w) > LONG_WORD}
         known = (self.words | long if long else self.words).__getitem__
-        return [[*chain.from_iterable(map(known, words)), end] for words in split]
+        ids = [b"".join(map(known, words)) + end for words in split]
+        starts = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(starts, np.frombuffer(b"".join(ids), np.int32))
 
 
 def portions(values: pa.Array, size: int = 500) -> Iterator[list]:
@@ -192,7 +195,7 @@ def encode(text: Column | str, model_file: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces(model)
         for batch in batches:
-            parts = [pa.array(pieces.encode(texts), pa.list_(pa.int32())) for texts in portions(batch)]
+            parts = [pieces.encode(texts) for texts in portions(batch)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return ids(text)

@@ -29,7 +29,7 @@ def test_ids_are_the_librarys(pieces, library):
     rng = random.Random(5)
     letters = "etaoin shrdlu  ▁\n\t.,ABCabc123éü日😀-_="
     texts = TEXTS + ["".join(rng.choices(letters, k=rng.randint(1, 900))) for _ in range(500)]
-    assert pieces.encode(texts) == library.encode(texts, add_eos=True)
+    assert pieces.encode(texts).to_pylist() == library.encode(texts, add_eos=True)
 
 
 def test_short_and_long_words_merge_alike(pieces):
@@ -39,7 +39,7 @@ def test_short_and_long_words_merge_alike(pieces):
 
 
 def test_null_and_empty_texts_have_the_end_only(pieces, library):
-    assert pieces.encode([None, ""]) == [[library.eos_id()]] * 2
+    assert pieces.encode([None, ""]).to_pylist() == [[library.eos_id()]] * 2
 
 
 def test_documents_come_back(spark, documents):
