@@ -330,12 +330,17 @@ def book_to_l2(changes: DataFrame, depth: int = DEPTH) -> DataFrame:
     )
 
 
-def book_latest(l2: DataFrame) -> DataFrame:
-    """Current book: latest row per (source, symbol, side, level) by ingestion order, cleared levels dropped."""
+def latest_levels(l2: DataFrame) -> DataFrame:
+    """Latest row per (source, symbol, side, level) by ingestion order; a cleared level has price 0."""
     cols = l2.columns
     keys = ["source_system_name", "symbol_code", "side", "level"]
     best = l2.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct("ingestion_time", "seq")).alias("_r"))
-    return best.select(*[F.col(f"_r.{c}").alias(c) for c in cols]).where(F.col("price") != 0)
+    return best.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def book_latest(l2: DataFrame) -> DataFrame:
+    """Current book: the latest row of every level, cleared levels dropped."""
+    return latest_levels(l2).where(F.col("price") != 0)
 
 
 def trade_quotes(trades: DataFrame, changes: DataFrame, control: DataFrame) -> DataFrame:
