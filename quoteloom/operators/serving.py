@@ -56,7 +56,8 @@ def symbol_range_scan(
     """
     cond = F.col("symbol_code").isin(symbols) & F.col("tick_time").between(F.lit(start), F.lit(end))
     if date_col and date_col in ticks.columns:
-        cond = cond & F.col(date_col).between(F.lit(start.date()), F.lit(end.date()))
+        days = [(t.astimezone(dt.timezone.utc) if t.tzinfo else t).date() for t in (start, end)]
+        cond = cond & F.col(date_col).between(*map(F.lit, days))
     return ticks.where(cond)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,16 +78,6 @@ def recent_ticks(spark: SparkSession, base: str) -> DataFrame:
     return serving.recent_ticks(store(spark, base), 10)
 
 
-RANGE_SYMBOLS = ["CLG30", "NGH30"]
-RANGE_START = dt.datetime(2030, 2, 3, 0, 0, 0, tzinfo=dt.timezone.utc)
-RANGE_END = dt.datetime(2030, 2, 4, 23, 59, 59, 999000, tzinfo=dt.timezone.utc)
-
-
-def symbol_range_scan(spark: SparkSession, base: str) -> DataFrame:
-    """Stored ticks of a few symbols over an inclusive time range."""
-    return serving.symbol_range_scan(store(spark, base), RANGE_SYMBOLS, RANGE_START, RANGE_END)
-
-
 def topic_tail(spark: SparkSession, base: str) -> DataFrame:
     """The last ten messages of each tick topic partition."""
     return serving.topic_tail(read_table(spark, base, "tick_topic"), 10)
@@ -116,13 +104,6 @@ SELECT CAST(row_number() OVER (ORDER BY tick_time DESC, seq DESC) AS INTEGER) AS
 FROM tick_store ORDER BY tick_time DESC, seq DESC LIMIT 10
 """
 
-SYMBOL_RANGE_SCAN_SQL = """
-SELECT * FROM tick_store
-WHERE symbol_code IN ('CLG30', 'NGH30')
-  AND epoch_us(tick_time) BETWEEN epoch_us(TIMESTAMPTZ '2030-02-03 00:00:00+00')
-                              AND epoch_us(TIMESTAMPTZ '2030-02-04 23:59:59.999+00')
-"""
-
 TOPIC_TAIL_SQL = """
 SELECT topic, "partition", "offset", CAST(depth AS INTEGER) AS depth, key, value, "timestamp" FROM (
   SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset" DESC) AS depth FROM tick_topic

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,7 +66,24 @@ def read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
+def write_tables(rows: DataFrame, path: str, table: Column, time_col: str | None = None) -> None:
+    """Write rows in one pass to the tables that ``table`` names, each in a folder of its own below ``path``.
+
+    With ``time_col`` the tables are partitioned by event date. Partitions that have rows are replaced.
+    """
+    named = rows.withColumn("table", table)
+    parts = ["table"]
+    if time_col:
+        named, parts = with_event_date(named, time_col), [*parts, "event_date"]
+    overwrite_partitions(named.hint("rebalance", *parts), path, parts)
+
+
+def read_written(spark: SparkSession, path: str, table: str, schema: StructType) -> DataFrame:
+    """A table that :func:`write_tables` wrote; ``table`` may be a pattern. Empty where it got no rows."""
+    return read_existing(spark, f"{path}/table={table}", schema).select(schema.fieldNames())
+
+
 def retention_split(rows: DataFrame, as_of: dt.datetime, keep: dt.timedelta, time_col: str = "tick_time"):
-    """``(hot, expired)``: expired rows are older than ``as_of - keep``."""
-    cut = F.lit(as_of - keep)
-    return rows.where(F.col(time_col) >= cut), rows.where(F.col(time_col) < cut)
+    """``(hot, expired)``: expired rows are older than ``as_of - keep``; rows without a time stay hot."""
+    expired = F.coalesce(F.col(time_col) < F.lit(as_of - keep), F.lit(False))
+    return rows.where(~expired), rows.where(expired)

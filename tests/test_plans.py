@@ -1,8 +1,11 @@
 """Physical plan checks: the batch tick path stays in the JVM, lookups are broadcast, scans are pruned."""
 
+import os
+
 from pyspark.sql import functions as F
 
-from quoteloom.plans import ticks
+from quoteloom.plans import storage, ticks
+from tests.compare import spark_rows
 
 
 def executed(df) -> str:
@@ -16,14 +19,24 @@ def test_tick_path_has_no_python_and_broadcasts_the_universe(spark, data_dir):
     assert "BroadcastHashJoin" in plan
 
 
-def test_range_scan_pushes_filters_and_prunes_columns(spark, data_dir):
-    df = ticks.symbol_range_scan(spark, f"{data_dir}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [" in plan and "symbol_code" in plan.split("PushedFilters: [")[1].split("]")[0]
-    narrow = df.select("symbol_code", "price")
-    scan = executed(narrow)
-    schema = scan.split("ReadSchema: struct<")[1].split(">")[0]
-    assert "payload" not in schema and "component_instance_name" not in schema
+def test_range_scan_reads_only_the_dates_it_touches(spark, data_dir, tmp_path):
+    base, laid_out = f"{data_dir}/sf0.001", f"{tmp_path}/store"
+    storage.lay_out_store(spark, base, laid_out)
+    want = spark_rows(storage.symbol_range_scan(spark, base, laid_out))
+    touched = {"event_date=2030-02-03", "event_date=2030-02-04"}
+    others = {p for p in os.listdir(laid_out) if p.startswith("event_date=")} - touched
+    assert want and others
+    for folder in others:
+        for name in os.listdir(f"{laid_out}/{folder}"):
+            with open(f"{laid_out}/{folder}/{name}", "wb") as f:
+                f.write(b"not readable")
+    spark.catalog.clearCache()
+    scan = storage.symbol_range_scan(spark, base, laid_out)
+    assert spark_rows(scan) == want
+    plan = executed(scan.select("symbol_code", "price"))
+    assert "event_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "symbol_code" in plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "component_instance_name" not in plan.split("ReadSchema: struct<")[1].split(">")[0]
 
 
 def test_candles_plan_aggregates_partially(spark, data_dir):

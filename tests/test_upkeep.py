@@ -1,5 +1,6 @@
 """Jobs that write tables: a second run changes nothing, and what they write can be read back."""
 
+import datetime as dt
 import json
 
 import duckdb
@@ -7,6 +8,7 @@ import pytest
 
 from quoteloom.operators import backtest, book
 from quoteloom.plans import analytics, storage, upkeep
+from quoteloom.sources import store
 from tests.compare import spark_rows
 
 
@@ -99,3 +101,11 @@ def test_simulated_prices(spark, base):
     assert [rows["coin"][p] for p in ("p05", "p50", "p95")] == pytest.approx([100 / 2 ** 12, 100, 100 * 2 ** 12])
     once = spark_rows(analytics.monte_carlo_prices(spark, base))
     assert once and once == spark_rows(analytics.monte_carlo_prices(spark, base))
+
+
+def test_ticks_without_a_time_stay_in_the_realtime_table(spark):
+    noon = dt.datetime(2030, 2, 1, 12)
+    rows = spark.createDataFrame([(1, noon), (2, noon - dt.timedelta(days=4)), (3, None)], "seq long, tick_time timestamp")
+    hot, expired = store.retention_split(rows, noon, dt.timedelta(days=3))
+    assert sorted(r["seq"] for r in hot.collect()) == [1, 3]
+    assert [r["seq"] for r in expired.collect()] == [2]
