@@ -4,25 +4,26 @@ An embedding by random walk reads a word sequence and, after every step,
 moves on or stays, as a random bit of the current word says. Two sequences a
 few edits apart fall into step again soon, so their walks read the same word
 at most steps: edit distance has become Hamming distance. Keys sample some
-steps of the walk. Each repetition has a walk and steps of its own; a window
-of a document that shares a key with a benchmark item in any repetition is
-compared with it by exact edit distance.
+steps of the walk. Each repetition has a walk and steps of its own.
+
+Items are searched by segments of ``SEGMENT`` words: if a passage of any length has
+few edits, one of its segments has hardly any. A window of a document, as long as a
+segment, that shares a key with one in any repetition points to a place where the
+whole item may stand; there it is compared by exact edit distance.
 
-Windows start at every word and are as long as the items of a length class.
 A window is walked only if few enough of its words are foreign to the
-benchmark; others cannot be within the distance. Both lookups behind this
-(known words, known keys) are bit tables of fixed size, so they can be sent
-to every task; what they let through is joined with the items exactly.
+benchmark. Both lookups behind this (known words, known keys) are bit tables of
+fixed size, so they can be sent to every task; what they let through is joined
+with the segments exactly.
 
 Words are compared without case and ASCII punctuation. Null and empty texts
-hold no passage. Items of fewer than ``LEAST_WORDS`` words are too short for a
+hold no passage. Items of fewer than ``SEGMENT`` words are too short for a
 walk; they are found word for word, by one hash of all their words. Repeated
 rows give one result.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -33,44 +34,26 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.word_hashes import mix, word_pieces
 
-LEAST_WORDS = 8
+SEGMENT = 8
+# Segments begin so many words apart.
+STRIDE = 4
 MOST_EDITS = 0.2
+# Edits that a segment may have; an item within MOST_EDITS has a segment within these.
+SEGMENT_EDITS = 2
 SAMPLES = 4
-# The share of passages with MOST_EDITS to find. One more repetition finds at least the given share of what
-# the others missed, measured on random items of up to 59 words; shorter items are found more often.
-TARGET_RECALL, REPETITION_RECALL = 0.9, 0.08
-REPETITIONS = math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - REPETITION_RECALL))
-# Each length class reaches to half as much again.
-CLASS_STEP = 1.5
+# Enough to find nine in ten passages with MOST_EDITS words changed, at any length (see the tests).
+REPETITIONS = 6
 TABLE_BITS = 24
 _U = np.uint64
 
 
-def class_length(n_words: int) -> int:
-    """The window length for items of ``n_words`` words: the largest class length that is not longer.
-
-    Items too short for a walk have a class for each length.
-    """
-    if n_words < LEAST_WORDS:
-        return n_words
-    length = LEAST_WORDS
-    while int(length * CLASS_STEP) <= n_words:
-        length = int(length * CLASS_STEP)
-    return length
-
-
-def walk_bits(words: np.ndarray) -> list[np.ndarray]:
-    """For each repetition, 64 random bits of every word; a walk takes them in turn, one per step."""
-    return [mix(words + _U(repetition + 1)) for repetition in range(REPETITIONS)]
-
-
-def walk_keys(words: np.ndarray, bits: list[np.ndarray], starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
+def walk_keys(words: np.ndarray, starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
     """For each repetition, the key of the walk that begins at each start.
 
     The walk moves on at every other step on average, so that it stays within
     about ``length`` words. ``words`` must be padded by two lengths. Short windows have one key, of all their words.
     """
-    if length < LEAST_WORDS:
+    if length < SEGMENT:
         key = np.full(len(starts), length * REPETITIONS, _U)
         for k in range(length):
             key = mix(key * _U(31) + words[starts + k])
@@ -78,31 +61,45 @@ def walk_keys(words: np.ndarray, bits: list[np.ndarray], starts: np.ndarray, len
         return
     steps = int(1.6 * length)
     for repetition in range(REPETITIONS):
+        # Random bits of every word; a walk takes them in turn, one per step.
+        bits = mix(words + _U(repetition + 1))
         chosen = set(np.random.default_rng([length, repetition]).choice(steps, SAMPLES, replace=False).tolist())
         at, key = starts.copy(), np.full(len(starts), length * REPETITIONS + repetition, _U)
         for step in range(max(chosen) + 1):
             if step in chosen:
                 key = mix(key * _U(31) + words[at])
-            at += ((bits[repetition][at] >> _U(step % 64)) & _U(1)).astype(np.int64)
+            at += ((bits[at] >> _U(step)) & _U(1)).astype(np.int64)
         yield key
 
 
-def _padded(words: np.ndarray, length: int) -> np.ndarray:
-    return np.r_[words, np.zeros(2 * length + 1, _U)]
+def _padded(words: np.ndarray) -> np.ndarray:
+    return np.r_[words, np.zeros(2 * SEGMENT + 1, _U)]
+
 
+def _signed(words: np.ndarray) -> np.ndarray:
+    return words.view(np.int64)
 
-def _items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segments of each item: where they begin, their words and their keys."""
     for ids, words, bounds in word_pieces(batches):
         for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
             if a == b:
                 continue
-            length = class_length(b - a)
-            padded = _padded(words[a:b], length)
-            keys = [int(k[0]) for k in walk_keys(padded, walk_bits(padded), np.zeros(1, np.int64), length)]
+            length = min(b - a, SEGMENT)
+            offsets = np.unique(np.r_[np.arange(0, b - a - length, STRIDE), b - a - length])
+            keys = np.array(list(walk_keys(_padded(words[a:b]), offsets, length)))
             yield pa.record_batch({
-                "item": ids[k:k + 1], "item_words": pa.array([words[a:b].view(np.int64)], pa.list_(pa.int64())),
-                "length": pa.array([length], pa.int32()),
-                "keys": pa.array([np.array(keys, _U).view(np.int64)], pa.list_(pa.int64()))})
+                "item": ids.take(pa.array(np.full(len(offsets), k))), "size": pa.array(np.full(len(offsets), b - a), pa.int32()),
+                "offset": pa.array(offsets, pa.int64()),
+                "segment": pa.array([_signed(words[a + o:a + o + length]) for o in offsets], pa.list_(pa.int64())),
+                "keys": pa.array(list(_signed(np.ascontiguousarray(keys.T))), pa.list_(pa.int64()))})
+
+
+def _item_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, words, bounds in word_pieces(batches):
+        yield pa.record_batch({"item": ids, "item_words": pa.array(
+            [_signed(words[a:b]) for a, b in zip(bounds, bounds[1:])], pa.list_(pa.int64()))})
 
 
 def bit_table(values: DataFrame) -> np.ndarray | None:
@@ -125,32 +122,44 @@ def _in_table(table: np.ndarray | None, values: np.ndarray) -> np.ndarray:
 
 
 def _windows(batches: Iterable[pa.RecordBatch], lengths: list[int], tables) -> Iterator[pa.RecordBatch]:
-    """Windows with a known key, with the words around them that an item of their class can match."""
+    """Windows with a known key: where they start, and the words that a segment can match there."""
     known_words, known_keys = tables.value
     for ids, words, bounds in word_pieces(batches):
         known = np.r_[0, np.cumsum(_in_table(known_words, words))]
         end = bounds[1:].repeat(np.diff(bounds))
         text = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
         start = np.arange(len(words))
-        padded = _padded(words, max(lengths, default=0))
-        bits = walk_bits(padded)
+        padded = _padded(words)
         for length in lengths:
-            longest = int(length * CLASS_STEP) if length >= LEAST_WORDS else length
-            foreign = int(MOST_EDITS * longest) if length >= LEAST_WORDS else 0
-            stop = np.minimum(start + length, end)
+            foreign = SEGMENT_EDITS if length == SEGMENT else 0
             # A window cut by the end of its text lacks words, which are edits as well.
+            stop = np.minimum(start + length, end)
             open_ = np.flatnonzero(known[stop] - known[:-1] >= length - foreign)
-            for key in walk_keys(padded, bits, open_, length):
+            for key in walk_keys(padded, open_, length):
                 hits = np.flatnonzero(_in_table(known_keys, key))
                 if not len(hits):
                     continue
                 at = open_[hits]
-                first = np.maximum(at - foreign, bounds[text[at]])
-                last = np.minimum(at + longest + 2 * foreign, end[at])
+                last = np.minimum(at + length + foreign, end[at])
+                yield pa.record_batch({
+                    "doc": ids.take(pa.array(text[at])), "key": pa.array(_signed(key[hits])),
+                    "start": pa.array(at - bounds[text[at]]),
+                    "words": pa.array([_signed(words[a:b]) for a, b in zip(at, last)], pa.list_(pa.int64()))})
+
+
+def _places(batches: Iterable[pa.RecordBatch], most_edits: float) -> Iterator[pa.RecordBatch]:
+    """The words of each document around the places where an item may stand."""
+    for found, words, bounds in word_pieces(batches):
+        doc = found.field("doc")
+        for k, places in enumerate(found.field("places").to_pylist()):
+            for place in places:
+                slack = int(most_edits * place["size"])
+                first = max(place["start"] - slack, 0) + bounds[k]
+                last = min(place["start"] + place["size"] + 2 * slack + bounds[k], bounds[k + 1])
                 yield pa.record_batch({
-                    "doc": ids.take(pa.array(text[at])), "key": pa.array(key[hits].view(np.int64)),
-                    "start": pa.array(at - bounds[text[at]]), "first_word": pa.array(first - bounds[text[at]]),
-                    "words": pa.array([words[a:b].view(np.int64) for a, b in zip(first, last)], pa.list_(pa.int64()))})
+                    "doc": doc[k:k + 1], "item": pa.array([place["item"]], pa.int64()),
+                    "first_word": pa.array([first - bounds[k]], pa.int64()),
+                    "words": pa.array([_signed(words[first:last])], pa.list_(pa.int64()))})
 
 
 def edits_inside(pattern: list[int], text: list[int]) -> tuple[int, int]:
@@ -193,19 +202,25 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     ``end_word`` (where the passage ends, in words).
     """
     spark = docs.sparkSession
-    items = (benchmark.select(F.col(item_col).cast("long"), "text")
-             .mapInArrow(_items, "item long, item_words array<long>, length int, keys array<long>").checkpoint())
-    lengths = sorted(r["length"] for r in items.select("length").distinct().collect())  # grows with log of the longest
-    keyed = items.select("item", "item_words", F.explode("keys").alias("key"))
-    tables = spark.sparkContext.broadcast((bit_table(items.select(F.explode("item_words").alias("value"))),
+    texts = benchmark.select(F.col(item_col).cast("long"), "text")
+    segments = texts.mapInArrow(
+        _segments, "item long, size int, offset long, segment array<long>, keys array<long>").checkpoint()
+    lengths = sorted(r[0] for r in segments.select(F.size("segment")).distinct().collect())  # at most SEGMENT
+    keyed = segments.select("item", "size", "offset", "segment", F.explode("keys").alias("key"))
+    tables = spark.sparkContext.broadcast((bit_table(segments.select(F.explode("segment").alias("value"))),
                                            bit_table(keyed.select(F.col("key").alias("value")))))
-    windows = docs.select(F.col(id_col).cast("long"), "text").mapInArrow(
-        partial(_windows, lengths=lengths, tables=tables), "doc long, key long, start long, first_word long, words array<long>")
-    # Every distinct word of the item that the window lacks is an edit at least.
-    lacking = F.size(F.array_except("item_words", "words"))
-    near = lacking <= F.floor(F.lit(most_edits) * F.size("item_words"))
-    pairs = windows.join(keyed, "key").where(near).dropDuplicates(["doc", "item", "start"])
-    compared = pairs.select("doc", "item", "first_word", "words", "item_words").mapInArrow(
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), "text")
+    windows = rows.mapInArrow(partial(_windows, lengths=lengths, tables=tables),
+                              "doc long, key long, start long, words array<long>")
+    # Every distinct word of the segment that the window lacks is an edit at least.
+    near = F.size(F.array_except("segment", "words")) <= F.when(F.size("segment") < SEGMENT, 0).otherwise(SEGMENT_EDITS)
+    place = F.struct("item", "size", (F.col("start") - F.col("offset")).alias("start"))
+    places = windows.join(keyed, "key").where(near).groupBy("doc").agg(F.collect_set(place).alias("places")).checkpoint()
+    # Only documents with such places are read again.
+    around = rows.join(places, "doc").select(F.struct("doc", "places"), "text").mapInArrow(
+        partial(_places, most_edits=most_edits), "doc long, item long, first_word long, words array<long>")
+    items = texts.mapInArrow(_item_words, "item long, item_words array<long>")
+    compared = around.join(items, "item").select("doc", "item", "first_word", "words", "item_words").mapInArrow(
         _compare, "doc long, item long, edits int, end_word long, item_size int")
     best = F.min(F.struct("edits", "end_word", "item_size"))
     return (compared.where(F.col("edits") <= F.floor(F.lit(most_edits) * F.col("item_size")))

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from quoteloom.llm.decontamination import edits_inside, leaked_passages, without_leaks
 
 
@@ -25,14 +27,19 @@ def test_short_items_are_found_word_for_word(documents, prose, spark):
     assert found == {(0, 1, 0), (2, 2, 0)}
 
 
-def test_passages_at_the_limit_of_edits_reach_the_target_recall(documents, prose, spark):
-    items = [prose(1000 + i, 55).split() for i in range(200)]
-    rng, changed = random.Random(3), []
+@pytest.mark.parametrize("n", [12, 20, 60, 150, 400])
+def test_passages_at_the_limit_of_edits_reach_the_target_recall(documents, prose, spark, n):
+    items = [prose(1000 + i, n).split() for i in range(100)]
+    rng, replaced, mixed = random.Random(n), [], []
     for words in items:
-        places = set(rng.sample(range(55), 11))
-        changed.append(" ".join("changed" if i in places else w for i, w in enumerate(words)))
+        places = set(rng.sample(range(n), n // 5))
+        replaced.append(" ".join("changed" if i in places else w for i, w in enumerate(words)))
+        # A third of the words at these places goes, a third is changed, a third gets a neighbour.
+        edit = {i: rng.choice(["", "changed", f"new {words[i]}"]) for i in places}
+        mixed.append(f"{prose(5)} {' '.join(edit.get(i, w) for i, w in enumerate(words))} {prose(6)}")
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
-    assert leaked_passages(documents(*changed), benchmark).where("doc_id = item_id").count() >= 0.9 * len(items)
+    found = leaked_passages(documents(*replaced, *mixed), benchmark).where("doc_id % 100 = item_id").collect()
+    assert sum(r["doc_id"] < 100 for r in found) >= 90 and sum(r["doc_id"] >= 100 for r in found) >= 90
 
 
 def test_edits_inside_equals_the_full_table():
