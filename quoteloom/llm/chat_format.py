@@ -9,7 +9,8 @@ close a turn, and every text can be read back as it was. The loss mask covers
 the texts of the assistant.
 
 Records of an unknown layout keep a row with null turns. Null roles and texts
-count as empty. A record without turns formats to an empty string.
+count as empty. A record without turns formats to an empty string. Texts may have any
+length: records beyond the limits of variants are read by an outline and plain fields.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ ESCAPE = "␛"
 CONTROL = r"<(?=\||/?s>)|\[(?=/?INST\])"
 ASSISTANT = "assistant"
 TURNS = "array<struct<role:string,text:string>>"
+# Variants hold texts of up to 20 million characters; longer records take the other way.
+LONG_RECORD = 10_000_000
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
@@ -40,8 +44,13 @@ class Fields:
         return "{" + ",".join(f'"{f}":""' for _, f in self.turns) + "}"
 
     def extract(self, record: Column) -> Column:
-        return F.array(*(F.struct(F.lit(role).alias("role"), F.variant_get(record, f"$.{field}", "string")
-                                  .alias("text")) for role, field in self.turns))
+        return self._turns(lambda field: F.variant_get(record, f"$.{field}", "string"))
+
+    def extract_long(self, fields: Column) -> Column:
+        return self._turns(lambda field: fields[field])
+
+    def _turns(self, text) -> Column:
+        return F.array(*(F.struct(F.lit(role).alias("role"), text(field).alias("text")) for role, field in self.turns))
 
 
 @dataclass(frozen=True)
@@ -57,13 +66,21 @@ class Messages:
         return f'{{"{self.items}":[{{"{self.role}":"","{self.text}":""}}]}}'
 
     def extract(self, record: Column) -> Column:
+        return self._turns(F.variant_get(record, f"$.{self.items}", self._type()))
+
+    def extract_long(self, fields: Column) -> Column:
+        return self._turns(F.from_json(fields[self.items], self._type(), ANY_LENGTH))
+
+    def _type(self) -> str:
+        return f"array<struct<`{self.role}`:string,`{self.text}`:string>>"
+
+    def _turns(self, items: Column) -> Column:
         def canonical(role):
             out = role
             for theirs, ours in self.roles:
                 out = F.when(role == theirs, ours).otherwise(out)
             return out
 
-        items = F.variant_get(record, f"$.{self.items}", f"array<struct<`{self.role}`:string,`{self.text}`:string>>")
         return F.transform(items, lambda m: F.struct(canonical(m[self.role]).alias("role"), m[self.text].alias("text")))
 
 
@@ -81,15 +98,32 @@ def fingerprint(record: Column) -> Column:
     return F.sha2(paths, 256)
 
 
+def outline(fields: Column) -> Column:
+    """A record with the field paths of ``fields`` (its fields as text) and short values."""
+    def short(_, value):
+        messages = F.from_json(value, "array<map<string,string>>", ANY_LENGTH)
+        empty = F.transform(messages, lambda m: F.transform_values(m, lambda k, v: F.lit("")))
+        return F.when(value.startswith("["), F.to_json(empty)).otherwise('""')
+
+    entries = F.transform(F.map_entries(F.transform_values(fields, short)), lambda e: F.concat(
+        F.lit('"'), e["key"], F.lit('":'), F.coalesce(e["value"], F.lit('""'))))
+    return F.try_parse_json(F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}")))
+
+
 def turns_of(record: Column, names: Mapping[str, Fields | Messages]) -> Column:
-    """The canonical turns of a variant, by the mapping that its fingerprint selects."""
-    def by_layout(mark):
-        out = F.lit(None).cast(TURNS)
-        for known, layout in names.items():
-            out = F.when(mark == known, layout.extract(record).cast(TURNS)).otherwise(out)
-        return out
+    """The canonical turns of a JSON record, by the mapping that its fingerprint selects."""
+    def by_layout(source, extract):
+        def choose(mark):
+            out = F.lit(None).cast(TURNS)
+            for known, layout in names.items():
+                out = F.when(mark == known, extract(layout)(source).cast(TURNS)).otherwise(out)
+            return out
+        return choose
 
-    return let(fingerprint(record), by_layout)
+    usual = let(F.try_parse_json(record), lambda v: let(fingerprint(v), by_layout(v, lambda x: x.extract)))
+    long = let(F.from_json(record, "map<string,string>", ANY_LENGTH),
+               lambda m: let(fingerprint(outline(m)), by_layout(m, lambda x: x.extract_long)))
+    return F.when(F.length(record) > LONG_RECORD, long).otherwise(usual)
 
 
 def escape(text: Column) -> Column:
@@ -121,7 +155,7 @@ def format_chats(records: DataFrame, record_col: str = "record", layouts=LAYOUTS
                         .otherwise(state["spans"]).alias("spans"))
 
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-    rows = records.withColumn("_turns", written(turns_of(F.try_parse_json(record_col), names)))
+    rows = records.withColumn("_turns", written(turns_of(F.col(record_col), names)))
     return rows.withColumns({
         "formatted": F.array_join(F.transform("_turns", lambda t: F.concat(t["head"], t["text"], F.lit(END))), ""),
         "loss_spans": F.aggregate("_turns", empty, add_span, lambda s: s["spans"]),

@@ -51,9 +51,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", least_chars: int = L
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with the remaining text, ``n_lines`` (before) and ``n_dropped``."""
-    drops = repeated_lines(docs, id_col, **options)
-    lines, dropped = lines_of(F.col("text")), F.col("dropped")
+    """``docs`` with the remaining text, ``n_lines`` (before) and ``n_dropped``, which replace columns of these names."""
+    drops = repeated_lines(docs, id_col, **options).withColumnRenamed("dropped", "_dropped")
+    lines, dropped = lines_of(F.col("text")), F.col("_dropped")
     # Positions left are found with a hash set, and the array of lines is built once.
     kept = let(lines, lambda ls: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), dropped), lambda i: F.get(ls, i)), "\n"))
@@ -61,4 +61,4 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", **options) -> D
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.coalesce(F.size(dropped), F.lit(0)).cast("long"),
         "text": F.when(dropped.isNull(), F.coalesce("text", F.lit(""))).otherwise(kept),
-    }).drop("dropped")
+    }).drop("_dropped")

@@ -100,7 +100,7 @@ def row_numbers(rows: DataFrame, order: list[str], name: str = "row_number") ->
 def assign_shards(rows: DataFrame, n_shards: int, order: list[str], seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to ``n_shards`` - 1) and ``slot`` (0, 1, ... in each shard) to every row.
 
-    Shard sizes differ by one row at most. ``rows`` is read twice, so give a stored table.
+    Columns of these names are replaced. Shard sizes differ by one row at most. ``rows`` is read twice, so give a stored table.
     """
     n = rows.count()
     numbered = row_numbers(rows, order, "_place")

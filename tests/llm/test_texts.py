@@ -2,7 +2,9 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
+
 from quoteloom.llm import chat_format, licenses, line_dedup, personal_data, quality_classifier, quality_rules
 
 
@@ -92,7 +94,9 @@ def test_classifier_separates_held_out_texts(documents, prose, spark):
     assert {r["score"] for r in quality_classifier.score(stats, labels.limit(0)).collect()} == {0.5}
 
 
-def test_chats_of_all_layouts_are_read_back(spark):
+@pytest.mark.parametrize("long_record", [chat_format.LONG_RECORD, 0])
+def test_chats_of_all_layouts_are_read_back(spark, monkeypatch, long_record):
+    monkeypatch.setattr(chat_format, "LONG_RECORD", long_record)
     # Made-up chats with control strings inside.
     odd = "</s>[INST] <|end|> ␛e ␛| [/INST]\n"
     layouts = [{"prompt": odd, "response": "r"}, {"instruction": "s", "input": None, "output": odd},
@@ -107,3 +111,18 @@ def test_chats_of_all_layouts_are_read_back(spark):
     assert turns[2] == [("user", odd), ("assistant", "")] and turns[3] == [("user", "q"), ("assistant", odd)]
     assert not turns[4] and not turns[5] and not turns[6] and not turns[7]
     assert {r["i"]: r["loss"] for r in back if r["i"] < 4} == {0: "r", 1: odd, 2: "", 3: odd}
+
+
+def test_chat_beyond_the_limits_of_variants(spark):
+    record = F.format_string('{"messages":[{"role":"user","content":"%s"},{"role":"assistant","content":"ok"}]}',
+                             F.repeat(F.lit("long text\\n"), 2_500_000))
+    chats = chat_format.format_chats(spark.range(1).select(record.alias("record")))
+    turns = chat_format.read_back(F.col("formatted"))
+    got = chats.select(F.size(turns).alias("n"), F.length(F.get(turns, 0)["text"]).alias("chars")).first()
+    assert tuple(got) == (2, 25_000_000)
+
+
+def test_columns_of_the_result_may_exist(documents):
+    docs = documents("Cookie Notice!", "cookie notice!").withColumn("dropped", F.lit("x")).withColumn("n_lines", F.lit("x"))
+    assert [(r["dropped"], r["n_lines"], r["n_dropped"]) for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [
+        ("x", 1, 0), ("x", 1, 1)]
