@@ -7,10 +7,10 @@ the same one with the probability of their weighted Jaccard similarity. Rows of
 samples form bands. Texts that share a band are compared with the most central
 text of that band (the one whose bands are the fullest), which in a family of
 copies is the one with the fewest changes; so a family of n texts needs n
-comparisons and not n squared. Where a band holds texts that are still apart,
-they are compared again within each pair of shared bands. Where texts are apart
-even then, as pages of one template are, all links among them are found by an exact join:
-two texts that reach the threshold share one of their rarest shingles.
+comparisons and not n squared. Where a band holds texts that are still apart, as
+pages of one template are, all links among them are found by an exact join: two texts
+that reach the threshold share one of their rarest shingles, and enough shingles that
+are not theirs alone.
 Compared pairs are verified by exact weighted Jaccard similarity; classes are
 the connected components of the links.
 
@@ -43,6 +43,7 @@ FEATURE_BITS = 18
 MOST_FREQUENCY_WEIGHT = 1.25
 # Shingles are ordered by how frequent their hashed value is; sharing a value costs time, never a link.
 ORDER_BITS = 20
+SENT_BYTES = 12_000_000
 _U = np.uint64
 
 
@@ -211,8 +212,28 @@ def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
                            "node long, shingle long, few boolean, total double").checkpoint()
 
 
+def _exploded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for k, (packed, weights) in enumerate(zip(batch["shingles"].to_pylist(), batch["weights"].to_pylist())):
+            shingle = np.frombuffer(packed, np.uint32).astype(np.int64)
+            yield pa.record_batch({"node": batch["node"].take(pa.array(np.full(len(shingle), k))), "shingle": pa.array(shingle),
+                                   "weight": pa.array(np.frombuffer(weights, np.float32).astype(np.float64))})
+
+
+def common_weights(sets: DataFrame) -> DataFrame:
+    """What each text (``node``) weighs without the shingles that no other text in ``sets`` has (``common``).
+
+    No two texts share more than that. Pages of one template that are too different are told apart by it.
+    """
+    rows = sets.mapInArrow(_exploded, "node long, shingle long, weight double")
+    only = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node"), F.sum("weight").alias("own"))
+    own = only.where("n = 1").groupBy("node").agg(F.sum("own").alias("own"))
+    totals = rows.groupBy("node").agg(F.sum("weight").alias("total"))
+    return totals.join(own, "node", "left").select("node", (F.col("total") - F.coalesce("own", F.lit(0.0))).alias("common"))
+
+
 def pairs_apart(rare: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of different components in ``rare`` (with ``component``) that can reach the threshold.
+    """All pairs of different components in ``rare`` (with ``component`` and ``common``) that can reach the threshold.
 
     In each shingle's group, the largest component is never paired with itself, so a large family costs
     no more than its size times the number of texts outside it.
@@ -225,23 +246,39 @@ def pairs_apart(rare: DataFrame, threshold: float) -> DataFrame:
         "largest").checkpoint()
     small, large = rare.where("few").alias("x"), rare.alias("y")
     alike = F.expr("x.shingle = y.shingle and x.component <> y.component and x.total <= y.total * 1.0001") & (
-        F.col("x.total") >= threshold * 0.9999 * F.col("y.total"))
+        F.col("x.total") >= threshold * 0.9999 * F.col("y.total")) & (
+        F.least("x.common", "y.common") >= threshold / (1 + threshold) * 0.9999 * (F.col("x.total") + F.col("y.total")))
     pairs = small.where("outside").join(large, alike).select("x.node", F.col("y.node").alias("other")).unionByName(
         small.where("not outside").join(large.where("outside"), alike).select("x.node", F.col("y.node").alias("other")))
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose weighted Jaccard similarity reaches the threshold."""
+    """The pairs whose weighted Jaccard similarity reaches the threshold.
+
+    Sets of up to ``SENT_BYTES`` in all are sent to the pairs; otherwise both are shuffled, with a set for every pair.
+    """
+    size = sets.agg(F.sum(F.octet_length("shingles") + F.octet_length("weights"))).first()[0] or 0
+    if size <= SENT_BYTES:
+        sets = F.broadcast(sets)
     other = sets.toDF("b", "shingles_b", "weights_b")
     both = pairs.join(sets.withColumnRenamed("node", "a"), "a").join(other, "b")
     return both.mapInArrow(partial(_verify, threshold=threshold), "a long, b long")
 
 
-def still_apart(shared: DataFrame, links: DataFrame) -> DataFrame:
+def grown(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (``node``, ``component``) after further ``links``: only those between classes are looked at."""
+    named = [classes.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab"]
+    between = links.join(named[0], "a").join(named[1], "b").where("of_a <> of_b").select(
+        F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
+    merged = components(between).select(F.col("node").alias("component"), F.col("component").alias("least"))
+    return classes.join(merged, "component", "left").select(
+        "node", F.coalesce("least", "component").alias("component")).checkpoint()
+
+
+def still_apart(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all texts in bands (``key``, ``node``) whose texts are not yet all linked."""
-    named = shared.join(components(links), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    named = shared.join(classes, "node")
     apart = named.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
         "least < most")
     return named.join(apart, "key", "left_semi").select("node", "component").distinct()
@@ -270,26 +307,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", threshold: float =
             .mapInArrow(partial(_packed_sets, weights=weights), "node long, shingles binary, weights binary")
             .dropDuplicates(["node"]).checkpoint())
     pairs = central_pairs(shared).checkpoint()
-    links = verified(pairs, sets, threshold).checkpoint()
-
-    again = bands.join(still_apart(shared, links).select("node"), "node", "left_semi")
-    two = F.explode(F.flatten(F.transform("keys", lambda x, i: F.transform(
-        F.slice("keys", i + 2, F.lit(BANDS)), lambda y: F.xxhash64(x, y)))))
-    more = central_pairs(again.select("node", two.alias("key")).checkpoint()).join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(verified(more, sets, threshold)).checkpoint()
+    alone = members.select("node", F.col("node").alias("component"))
+    classes = grown(alone, verified(pairs, sets, threshold).checkpoint())
 
-    left = still_apart(shared, links).checkpoint()
-    rare = rare_shingles(sets.join(left, "node", "left_semi"), threshold)
+    left = still_apart(shared, classes).checkpoint()
+    sets_left = sets.join(left, "node", "left_semi").checkpoint()
+    rare = rare_shingles(sets_left, threshold).join(common_weights(sets_left), "node").checkpoint()
     # One text of each component for each shingle links most large families, which then need no comparison of all.
-    one = F.max(F.struct("few", F.xxhash64("node", "shingle"), "node", "total")).alias("one")
+    one = F.max(F.struct("few", F.xxhash64("node", "shingle"), "node", "total", "common")).alias("one")
     some = rare.join(left, "node").groupBy("shingle", "component").agg(one).select(
-        "shingle", "component", "one.few", "one.node", "one.total").checkpoint()
-    links = links.unionByName(verified(pairs_apart(some, threshold), sets, threshold)).checkpoint()
-    rest = pairs_apart(rare.join(still_apart(shared, links), "node").checkpoint(), threshold)
-    links = links.unionByName(verified(rest.join(pairs, ["a", "b"], "left_anti"), sets, threshold)).checkpoint()
+        "shingle", "component", "one.few", "one.node", "one.total", "one.common").checkpoint()
+    classes = grown(classes, verified(pairs_apart(some, threshold), sets_left, threshold).checkpoint())
+    rest = pairs_apart(rare.join(still_apart(shared, classes), "node").checkpoint(), threshold)
+    classes = grown(classes, verified(rest.join(pairs, ["a", "b"], "left_anti"), sets_left, threshold).checkpoint())
 
-    classes = components(links).select(F.col("node").alias("first"), "component")
-    return copies.join(classes, "first", "left").select(
+    return copies.join(classes.withColumnRenamed("node", "first"), "first", "left").select(
         F.col("node").alias(id_col), F.coalesce("component", "first").alias("class_id"))
 
 
