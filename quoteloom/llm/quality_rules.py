@@ -1,10 +1,10 @@
 """Quality rules: hard limits on length and repetition, and a likelihood ratio against trusted text.
 
-The last three characters of every word are an n-gram; they hold endings,
-punctuation and letter case. N-grams are hashed into a fixed number of
-buckets. Two multinomials over the buckets are counted, one over a trusted text
-table and one over the corpus itself. A document's score is the mean, over its
-n-grams, of the log ratio of the two; one fixed threshold decides for every
+Texts are lower-cased and split into words and runs of punctuation. Single
+tokens and pairs of neighbours are hashed into buckets, whose number grows with
+the corpus. Two multinomials over the buckets are counted, one over a trusted
+text table and one over the corpus itself. A document's score is the mean, over
+its n-grams, of the log ratio of the two; one fixed threshold decides for every
 document.
 
 Null and empty texts have no words and fail the length rule. Without trusted
@@ -20,44 +20,49 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.expressions import count_matches, repeated_lines, repeated_window_words, whole_text, words_of
+from quoteloom.llm.expressions import count_matches, let, repeated_lines, repeated_window_words, whole_text, words_of
+from quoteloom.operators.lookup import small_side
 
-NGRAM_CHARS = 3
-BUCKETS = 10_000
+TOKEN = r"\w+|[^\w\s]+"
+LEAST_BUCKETS = 10_000
+BYTES_A_BUCKET = 65_536
 SMOOTHING = 1.0
-LEAST_MEAN_RATIO = -1.5
+LEAST_MEAN_RATIO = -0.65
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
 
-def ngram_buckets(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row per word, with the bucket of its n-gram."""
-    words = texts.select(*keep, F.explode(words_of(whole_text())).alias("word"))
-    ngram = F.xxhash64(F.right("word", F.lit(NGRAM_CHARS)))
-    return words.select(*keep, F.pmod(ngram, F.lit(BUCKETS)).cast("int").alias("bucket"))
+def bucket_number(texts: DataFrame) -> int:
+    """How many buckets the n-grams of ``texts`` are hashed into."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(LEAST_BUCKETS, size // BYTES_A_BUCKET)
 
 
-def bucket_counts(texts: DataFrame) -> dict[int, int]:
-    """Rows per bucket; at most ``BUCKETS`` numbers come to the driver, whatever the size of the table."""
-    counts = ngram_buckets(texts).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-    return {r["bucket"]: r["n"] for r in counts.collect()}
+def ngram_buckets(texts: DataFrame, buckets: int, *keep: str) -> DataFrame:
+    """One row per single token and per pair of neighbouring tokens, with its bucket."""
+    tokens = F.regexp_extract_all(F.lower(whole_text()), F.lit(TOKEN), F.lit(0))
+    hashes = let(F.transform(tokens, lambda t: F.xxhash64(t)), lambda h: F.concat(
+        h, F.zip_with(F.slice(h, 1, F.greatest(F.size(h) - 1, F.lit(0))), F.slice(h, 2, F.size(h)), lambda a, b: F.xxhash64(a, b))))
+    return texts.select(*keep, F.explode(hashes).alias("hash")).select(
+        *keep, F.pmod("hash", F.lit(buckets).cast("long")).alias("bucket"))
 
 
-def log_ratios(trusted: dict[int, int], corpus: dict[int, int]) -> list[float]:
-    """Log of the trusted over the corpus share, by bucket, smoothed."""
-    if not trusted or not corpus:
-        return [0.0] * BUCKETS
-    total_t = sum(trusted.values()) + SMOOTHING * BUCKETS
-    total_c = sum(corpus.values()) + SMOOTHING * BUCKETS
-    return [math.log((trusted.get(b, 0) + SMOOTHING) / total_t) - math.log((corpus.get(b, 0) + SMOOTHING) / total_c)
-            for b in range(BUCKETS)]
+def log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int) -> DataFrame:
+    """Log of the trusted over the corpus share (``ratio``) of every bucket of the corpus, smoothed."""
+    def counts(texts, name):
+        return ngram_buckets(texts, buckets).groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
 
+    table = counts(corpus, "c").join(counts(trusted, "t"), "bucket", "full").na.fill(0).checkpoint()
+    total_t, total_c = table.agg(F.sum("t"), F.sum("c")).first()
+    if not total_t or not total_c:
+        return table.select("bucket", F.lit(0.0).alias("ratio"))
+    shift = math.log(total_c + SMOOTHING * buckets) - math.log(total_t + SMOOTHING * buckets)
+    return table.select("bucket", (F.log(F.col("t") + SMOOTHING) - F.log(F.col("c") + SMOOTHING) + shift).alias("ratio"))
 
-def mean_ratios(docs: DataFrame, ratios: list[float], id_col: str = "doc_id") -> DataFrame:
+
+def mean_ratios(docs: DataFrame, ratios: DataFrame, buckets: int, id_col: str = "doc_id") -> DataFrame:
     """``id_col`` and the mean log ratio (``ratio``) over the n-grams of each document that has any."""
-    # One string literal, which the optimizer folds into an array once, instead of thousands of literals.
-    table = F.split(F.lit(" ".join(f"{x:.6f}" for x in ratios)), " ").cast("array<double>")
-    return (ngram_buckets(docs, id_col).select(id_col, F.get(table, F.col("bucket")).alias("ratio"))
+    return (ngram_buckets(docs, buckets, id_col).join(small_side(ratios), "bucket")
             .groupBy(id_col).agg(F.avg("ratio").alias("ratio")))
 
 
@@ -67,7 +72,8 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
 
     ``trusted`` is a table with a ``text`` column of known good prose.
     """
-    ratios = log_ratios(bucket_counts(trusted.select("text").distinct()), bucket_counts(docs.select("text")))
+    buckets = bucket_number(docs)
+    ratios = log_ratios(trusted.select("text").distinct(), docs.select("text"), buckets)
     text = whole_text()
     counted = docs.select(id_col, text.alias("text")).withColumn("words", words_of(F.col("text"))).select(
         id_col, F.size("words").cast("long").alias("n_words"),
@@ -77,7 +83,7 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
         repeated_window_words(F.col("words")).alias("n_repeat_words"))
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return (counted.join(mean_ratios(docs, ratios, id_col), id_col, "left")
+    return (counted.join(mean_ratios(docs, ratios, buckets, id_col), id_col, "left")
             .withColumns({"ratio": F.coalesce("ratio", F.lit(0.0)), "base_failed": failed})
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio)))
 

@@ -54,6 +54,17 @@ def test_quality_rules(documents, prose, spark):
     assert quality_rules.judge(docs.limit(0), trusted).count() == 0
 
 
+def test_words_and_their_order_count_not_only_endings(documents, spark):
+    # Made-up texts: known sentences, their words in another order, and unknown words with the same endings.
+    sentences = ["the harbour office opens early", "boats return before heavy rain", "every captain signs a paper"]
+    known = " ".join(sentences * 4)
+    mixed = " ".join(sorted(known.split(), key=lambda w: w[::-1]))
+    unknown = " ".join("zq" + w[-3:] for w in known.split())
+    trusted = spark.createDataFrame([(f"{known} {i}",) for i in range(20)], "text string")
+    found = by_id(quality_rules.judge(documents(known, mixed, unknown), trusted))
+    assert found[0]["ratio"] > found[1]["ratio"] > found[2]["ratio"]
+
+
 def test_personal_data_and_discovered_identifiers(documents):
     # All made up. Card numbers after "card" are seeds; the last one fails its check digit.
     text = "é a@b.co 10.0.0.256 10.0.0.25 +1 (499) 555-6503"
