@@ -9,6 +9,7 @@ materialises all pairs of contracts per minute.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -448,7 +449,9 @@ def release_windows(releases: DataFrame, ticks: DataFrame, before_s: int = 300,
 def release_reaction(windows: DataFrame) -> DataFrame:
     """Per release and contract: last price before the release, last price of the window, the move."""
     keys = ["release_source", "release_code", "release_time", "source_system_name", "symbol_code"]
-    order = F.struct("tick_time", "seq")
+    # (tick_time, seq) as one number: unlike a struct, it is aggregated by hashing, without sorting all windows.
+    order = F.unix_micros("tick_time").cast("decimal(18,0)") * F.lit(Decimal(2 * 10 ** 19)) + F.coalesce(
+        "seq", F.lit(-(2 ** 63))).cast("decimal(19,0)")
     before = F.col("offset_ms") < 0
     agg = windows.groupBy(*keys).agg(
         F.max_by("price", F.when(before, order)).alias("price_before"),

@@ -43,3 +43,8 @@ def test_matches_reference_sql(spark, tables, name):
     got, want = job(spark, base), con.execute(statement).df()
     assert got.columns == list(want.columns)
     assert_same(spark_rows(got, 7), rows(want, digits=7))
+
+
+def test_release_reaction_does_not_sort_its_windows(spark, data_dir):
+    plan = analytics.release_reaction(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[release_source" in plan and "SortAggregate(key=[release_source" not in plan
