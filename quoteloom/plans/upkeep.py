@@ -103,11 +103,17 @@ def category_store_load(spark: SparkSession, base: str, out_dir: str | None = No
 
     Tables are partitioned by event date and sorted by source, identifier and time. A rerun replaces partitions.
     """
-    out = out_dir or run_dir(spark, "category_store")
+    out, scratch = out_dir or run_dir(spark, "category_store"), run_dir(spark, "category_rows")
+
+    def computed(name: str, rows: DataFrame) -> DataFrame:
+        """``rows``, stored in compressed columns: the layout reads them twice, for its range bounds and to sort them."""
+        rows.write.parquet(f"{scratch}/{name}")
+        return store.read_partitioned(spark, f"{scratch}/{name}", rows.schema)
+
     rows = {
         "derivatives_tick_market_data": read_table(spark, base, "tick_store"),
-        "derivatives_l2_market_data": legacy_book_to_l2(spark, base).checkpoint(),  # range bounds read it once more
-        "indicators": bollinger_bands(spark, base).checkpoint(),
+        "derivatives_l2_market_data": computed("books", legacy_book_to_l2(spark, base)),
+        "indicators": computed("bands", bollinger_bands(spark, base)),
         "numeric_economic_data": macro_release_load(spark, base),
     }
     written = None

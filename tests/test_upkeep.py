@@ -1,6 +1,7 @@
 """Jobs that write tables: a second run changes nothing, and what they write can be read back."""
 
 import datetime as dt
+import glob
 import json
 
 import duckdb
@@ -48,6 +49,13 @@ def test_category_tables_hold_every_row_and_reruns_change_nothing(spark, base, t
     assert sum(r[2] for r in once if r[0] == "derivatives_tick_market_data") == n
 
 
+def test_category_load_writes_no_uncompressed_copies(spark, base, tmp_path):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = glob.glob(f"{folder}/rdd-*")
+    upkeep.category_store_load(spark, base, str(tmp_path))
+    assert glob.glob(f"{folder}/rdd-*") == before
+
+
 def test_macro_reload_writes_quarantine_and_is_repeatable(spark, base, tmp_path):
     once = spark_rows(upkeep.macro_reload(spark, base, str(tmp_path)))
     assert once and spark_rows(upkeep.macro_reload(spark, base, str(tmp_path))) == once
