@@ -43,7 +43,6 @@ FEATURE_BITS = 18
 MOST_FREQUENCY_WEIGHT = 1.25
 # Shingles are ordered by how frequent their hashed value is; sharing a value costs time, never a link.
 ORDER_BITS = 20
-SENT_BYTES = 12_000_000
 _U = np.uint64
 
 
@@ -182,6 +181,8 @@ def _count_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _rarest(batches: Iterable[pa.RecordBatch], counts, threshold: float) -> Iterator[pa.RecordBatch]:
     """The rarest shingles of each text, as many as a link needs; ``few`` marks those needed for links to larger texts.
 
+    ``left`` is the weight from a shingle on, in order of frequency.
+
     Similar texts x and y, x not larger, share at least t / (1 + t) * (x + y) of their weight. That is 2t / (1 + t)
     of x and t of y at least, so what is left without the rarest shingles must be less than this on both sides.
     """
@@ -195,21 +196,22 @@ def _rarest(batches: Iterable[pa.RecordBatch], counts, threshold: float) -> Iter
             left = total - np.r_[0, np.cumsum(weight[order])[:-1]]  # with the shingle itself
             taken = left >= slack * threshold * total
             few = left[taken] >= slack * 2 * threshold / (1 + threshold) * total
-            found.append((np.full(taken.sum(), k), shingle[order][taken].astype(np.int64), few, np.full(taken.sum(), total)))
+            found.append((np.full(taken.sum(), k), shingle[order][taken].astype(np.int64), few, left[taken],
+                          np.full(taken.sum(), total)))
         if found:
-            text, shingle, few, total = map(np.concatenate, zip(*found))
+            text, shingle, few, left, total = map(np.concatenate, zip(*found))
             yield pa.record_batch({"node": batch["node"].take(pa.array(text)), "shingle": pa.array(shingle),
-                                   "few": pa.array(few), "total": pa.array(total)})
+                                   "few": pa.array(few), "left": pa.array(left), "total": pa.array(total)})
 
 
 def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
-    """The rarest shingles of every text in ``sets``: ``node``, ``shingle``, ``few`` and the text's ``total`` weight."""
+    """The rarest shingles of every text in ``sets``: ``node``, ``shingle``, ``few``, ``left`` and the text's ``total`` weight."""
     rows = sets.mapInArrow(_count_shingles, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << ORDER_BITS, np.int64)
     counts[rows["slot"].to_numpy()] = rows["n"].to_numpy()
     shared = sets.sparkSession.sparkContext.broadcast(counts)
     return sets.mapInArrow(partial(_rarest, counts=shared, threshold=threshold),
-                           "node long, shingle long, few boolean, total double").checkpoint()
+                           "node long, shingle long, few boolean, left double, total double").checkpoint()
 
 
 def _exploded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +238,8 @@ def pairs_apart(rare: DataFrame, threshold: float) -> DataFrame:
     """All pairs of different components in ``rare`` (with ``component`` and ``common``) that can reach the threshold.
 
     In each shingle's group, the largest component is never paired with itself, so a large family costs
-    no more than its size times the number of texts outside it.
+    no more than its size times the number of texts outside it. At the rarest shingle that two texts share,
+    what is ``left`` of each is the most that they can have in common; pairs for which that is too little are left out.
     """
     sizes = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.max("few").alias("few"))
     largest = sizes.groupBy("shingle").agg(
@@ -247,20 +250,14 @@ def pairs_apart(rare: DataFrame, threshold: float) -> DataFrame:
     small, large = rare.where("few").alias("x"), rare.alias("y")
     alike = F.expr("x.shingle = y.shingle and x.component <> y.component and x.total <= y.total * 1.0001") & (
         F.col("x.total") >= threshold * 0.9999 * F.col("y.total")) & (
-        F.least("x.common", "y.common") >= threshold / (1 + threshold) * 0.9999 * (F.col("x.total") + F.col("y.total")))
+        F.least("x.left", "y.left", "x.common", "y.common") >= threshold / (1 + threshold) * 0.9999 * (F.col("x.total") + F.col("y.total")))
     pairs = small.where("outside").join(large, alike).select("x.node", F.col("y.node").alias("other")).unionByName(
         small.where("not outside").join(large.where("outside"), alike).select("x.node", F.col("y.node").alias("other")))
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose weighted Jaccard similarity reaches the threshold.
-
-    Sets of up to ``SENT_BYTES`` in all are sent to the pairs; otherwise both are shuffled, with a set for every pair.
-    """
-    size = sets.agg(F.sum(F.octet_length("shingles") + F.octet_length("weights"))).first()[0] or 0
-    if size <= SENT_BYTES:
-        sets = F.broadcast(sets)
+    """The pairs whose weighted Jaccard similarity reaches the threshold."""
     other = sets.toDF("b", "shingles_b", "weights_b")
     both = pairs.join(sets.withColumnRenamed("node", "a"), "a").join(other, "b")
     return both.mapInArrow(partial(_verify, threshold=threshold), "a long, b long")
@@ -307,18 +304,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", threshold: float =
             .mapInArrow(partial(_packed_sets, weights=weights), "node long, shingles binary, weights binary")
             .dropDuplicates(["node"]).checkpoint())
     pairs = central_pairs(shared).checkpoint()
-    alone = members.select("node", F.col("node").alias("component"))
-    classes = grown(alone, verified(pairs, sets, threshold).checkpoint())
+    linked = components(verified(pairs, sets, threshold).checkpoint())
+    classes = members.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component")).checkpoint()
 
     left = still_apart(shared, classes).checkpoint()
     sets_left = sets.join(left, "node", "left_semi").checkpoint()
     rare = rare_shingles(sets_left, threshold).join(common_weights(sets_left), "node").checkpoint()
     # One text of each component for each shingle links most large families, which then need no comparison of all.
-    one = F.max(F.struct("few", F.xxhash64("node", "shingle"), "node", "total", "common")).alias("one")
+    # It is the one with the least of its own: what is close to any text of a family is mostly closer to that one.
+    share = (F.col("common") / F.col("total")).alias("share")
+    one = F.max(F.struct("few", share, "node", "left", "total", "common")).alias("one")
     some = rare.join(left, "node").groupBy("shingle", "component").agg(one).select(
-        "shingle", "component", "one.few", "one.node", "one.total", "one.common").checkpoint()
+        "shingle", "component", "one.few", "one.node", "one.left", "one.total", "one.common").checkpoint()
     classes = grown(classes, verified(pairs_apart(some, threshold), sets_left, threshold).checkpoint())
-    rest = pairs_apart(rare.join(still_apart(shared, classes), "node").checkpoint(), threshold)
+    rest = pairs_apart(rare.join(classes, "node").checkpoint(), threshold)
     classes = grown(classes, verified(rest.join(pairs, ["a", "b"], "left_anti"), sets_left, threshold).checkpoint())
 
     return copies.join(classes.withColumnRenamed("node", "first"), "first", "left").select(

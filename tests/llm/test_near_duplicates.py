@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from quoteloom.llm.components import components
-from quoteloom.llm.near_duplicates import near_duplicates, one_per_class
+from quoteloom.llm.near_duplicates import near_duplicates, one_per_class, pairs_apart
 
 
 def changed(text, *positions):
@@ -39,6 +39,15 @@ def test_links_within_a_family_of_templated_pages_are_found(documents, prose):
     assert found == {i: i % n for i in range(n + 20)}
 
 
+def test_families_that_share_too_little_are_not_compared_text_by_text(spark):
+    # Only what is left from a shared shingle on can be common to two texts: 82 of 100 is too little for 0.8, 95 is enough.
+    rare = [(node, 7, few, left, 100.0, 99.0, node // 10) for first, few, left in ((0, True, 99.0), (10, False, 82.0), (20, False, 95.0))
+            for node in range(first, first + 3)]
+    rows = spark.createDataFrame(rare, "node long, shingle long, few boolean, left double, total double, common double, component long")
+    found = {(r["a"], r["b"]) for r in pairs_apart(rows, 0.8).collect()}
+    assert found == {(a, b) for a in range(3) for b in range(20, 23)}
+
+
 def test_empty_table(documents, spark):
     assert near_duplicates(documents("x").limit(0)).count() == 0
 
