@@ -24,6 +24,8 @@ from quoteloom.llm.expressions import count_matches, let, repeated_lines, repeat
 from quoteloom.operators.lookup import small_side
 
 TOKEN = r"\w+|[^\w\s]+"
+# With letters of all scripts; slower, so only for texts that have any.
+UNICODE_TOKEN = rf"(?U){TOKEN}"
 LEAST_BUCKETS = 10_000
 BYTES_A_BUCKET = 65_536
 SMOOTHING = 1.0
@@ -40,7 +42,10 @@ def bucket_number(texts: DataFrame) -> int:
 
 def ngram_buckets(texts: DataFrame, buckets: int, *keep: str) -> DataFrame:
     """One row per single token and per pair of neighbouring tokens, with its bucket."""
-    tokens = F.regexp_extract_all(F.lower(whole_text()), F.lit(TOKEN), F.lit(0))
+    text = F.lower(whole_text())
+    plain = F.octet_length(text) == F.length(text)
+    tokens = F.when(plain, F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))).otherwise(
+        F.regexp_extract_all(text, F.lit(UNICODE_TOKEN), F.lit(0)))
     hashes = let(F.transform(tokens, lambda t: F.xxhash64(t)), lambda h: F.concat(
         h, F.zip_with(F.slice(h, 1, F.greatest(F.size(h) - 1, F.lit(0))), F.slice(h, 2, F.size(h)), lambda a, b: F.xxhash64(a, b))))
     return texts.select(*keep, F.explode(hashes).alias("hash")).select(

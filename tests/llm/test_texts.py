@@ -65,6 +65,15 @@ def test_words_and_their_order_count_not_only_endings(documents, spark):
     assert found[0]["ratio"] > found[1]["ratio"] > found[2]["ratio"]
 
 
+def test_words_with_letters_of_any_script_are_whole(documents):
+    texts = ["one", "año", "Été", "слово", "año été", "año!"]
+    found = quality_rules.ngram_buckets(documents(*texts), 1 << 40, "doc_id").groupBy("doc_id").agg(
+        F.collect_list("bucket").alias("buckets"))
+    found = {i: r["buckets"] for i, r in by_id(found).items()}
+    assert [len(found[i]) for i in range(6)] == [1, 1, 1, 1, 3, 3]
+    assert {*found[1], *found[2]} < {*found[4]} and {*found[1]} < {*found[5]}
+
+
 def test_personal_data_and_discovered_identifiers(documents):
     # All made up. Card numbers after "card" are seeds; the last one fails its check digit.
     text = "é a@b.co 10.0.0.256 10.0.0.25 +1 (499) 555-6503"
